@@ -1,0 +1,3 @@
+"""DuckDB SQL restating query results over the landing tables, used as test oracles."""
+
+ORACLE_SQL: dict[str, str] = {}
