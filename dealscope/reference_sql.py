@@ -1,3 +1,363 @@
-"""DuckDB SQL restating query results over the landing tables, used as test oracles."""
+"""DuckDB SQL restating what the queries return, over the landing tables as views.
 
-ORACLE_SQL: dict[str, str] = {}
+The tests run these statements in DuckDB over the same Parquet tables and
+compare the rows with the Spark jobs. Each statement is written from the
+query's definition, independently of the Spark code: cleaning and merging
+are restated once as the ``deals`` common table expression.
+"""
+
+from __future__ import annotations
+
+from dealscope.operators.cleaning import DEAL_COLUMNS
+from dealscope.operators.uploads import MONEY_ALIASES
+from dealscope.functions.text import MISSING_TOKENS
+
+
+def _quoted(values) -> str:
+    return ", ".join("'" + v.replace("'", "''") + "'" for v in values)
+
+
+_TOKENS = _quoted(MISSING_TOKENS)
+_ALIASES = _quoted(MONEY_ALIASES)
+
+
+def _tok(col: str) -> str:
+    return f"CASE WHEN {col} IN ({_TOKENS}) THEN NULL ELSE {col} END"
+
+
+_STRIP = "regexp_replace({x}, '^\\s+|\\s+$', '', 'g')"
+_MONEY_TEXT = _STRIP.format(x=f"regexp_replace({_tok('Deal_Value_USD')}, '[$,]', '', 'g')")
+_MONEY = (f"CASE WHEN regexp_full_match({_MONEY_TEXT}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') "
+          f"THEN TRY_CAST(round(TRY_CAST({_MONEY_TEXT} AS DECIMAL(38,10)), 2) AS DECIMAL(18,2)) END")
+_DATE_TEXT = _STRIP.format(x=_tok("Booking_Date"))
+_DATE = (f"CASE WHEN regexp_full_match({_DATE_TEXT}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+         f"THEN try_strptime({_DATE_TEXT}, '%Y-%m-%d') "
+         f"WHEN regexp_full_match({_DATE_TEXT}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[ T][0-9]{{2}}:[0-9]{{2}}:[0-5][0-9]') "
+         f"THEN try_strptime(replace({_DATE_TEXT}, 'T', ' '), '%Y-%m-%d %H:%M:%S') "
+         f"WHEN regexp_full_match({_DATE_TEXT}, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}') "
+         f"THEN try_strptime({_DATE_TEXT}, '%m/%d/%Y') END")
+
+
+def _clean_expr(name: str, dtype: str) -> str:
+    has = f"f.has_{name}"
+    if name == "Deal_Value_USD":
+        value = f"coalesce({_MONEY}, 0)"
+    elif name == "Booking_Date":
+        value = _DATE
+    elif name == "Campaign_Cost":
+        value = "coalesce(CASE WHEN isnan(Campaign_Cost) THEN NULL ELSE CAST(Campaign_Cost AS DECIMAL(18,2)) END, 0)"
+    elif dtype == "string":
+        value = f"coalesce({_tok(name)}, 'Unknown')"
+    elif dtype == "double":
+        value = f"coalesce(CASE WHEN isnan({name}) THEN NULL ELSE {name} END, 0)"
+    else:
+        value = f"coalesce({name}, 0)"
+    sql_type = {"string": "VARCHAR", "bigint": "BIGINT", "double": "DOUBLE", "decimal(18,2)": "DECIMAL(18,2)",
+                "timestamp_ntz": "TIMESTAMP"}[dtype]
+    return f"CAST(CASE WHEN {has} THEN {value} END AS {sql_type}) AS {name}"
+
+
+def _missing_expr(name: str, dtype: str) -> str:
+    has = f"f.has_{name}"
+    if name == "Deal_Value_USD":
+        missing = f"({_MONEY}) IS NULL"
+    elif name == "Booking_Date":
+        missing = f"({_DATE}) IS NULL"
+    elif name == "Campaign_Cost" or dtype == "double":
+        missing = f"({name} IS NULL OR isnan({name}))"
+    elif dtype == "string":
+        missing = f"({_tok(name)}) IS NULL"
+    else:
+        missing = f"{name} IS NULL"
+    return f"CASE WHEN {has} AND {missing} THEN 1 ELSE 0 END"
+
+
+_HAS = ",\n    ".join(f"bool_or(column_name = '{n}') AS has_{n}" for n, _ in DEAL_COLUMNS)
+_CLEAN = ",\n    ".join(_clean_expr(n, t) for n, t in DEAL_COLUMNS)
+_BLANKS = " + ".join(_missing_expr(n, t) for n, t in DEAL_COLUMNS)
+
+# Shared steps: accepted files, header cells, per-file columns, landed rows,
+# the first row per Deal_ID per file, cleaned rows and the merged deals.
+PIPELINE_CTE = f"""
+accepted AS (
+  SELECT file_id, file_name, uploaded_at FROM upload_files
+  WHERE strpos(file_name, '.') > 0
+    AND lower(regexp_extract(file_name, '\\.([^.]*)$', 1)) IN ('csv', 'xlsx', 'xls')
+),
+cells AS (
+  SELECT sheet_id, file_id, sheet_index, pos - 1 AS position, raw_header,
+         CASE WHEN lower(regexp_replace(raw_header, '^\\s+|\\s+$', '', 'g')) IN ({_ALIASES})
+              THEN 'Deal_Value_USD' ELSE raw_header END AS column_name
+  FROM (SELECT sheet_id, file_id, sheet_index, unnest(header) AS raw_header,
+               generate_subscripts(header, 1) AS pos FROM upload_sheets)
+),
+file_cols AS (
+  SELECT a.file_id, a.uploaded_at,
+    {_HAS}
+  FROM accepted a LEFT JOIN cells c ON c.file_id = a.file_id
+  GROUP BY a.file_id, a.uploaded_at
+),
+landed AS (
+  SELECT DISTINCT ON (r.row_seq) r.*, s.file_id,
+         CASE WHEN r.Deal_ID IN ({_TOKENS}) THEN NULL ELSE r.Deal_ID END AS dkey
+  FROM deal_rows r JOIN upload_sheets s ON r.sheet_id = s.sheet_id
+  JOIN accepted a ON a.file_id = s.file_id
+),
+firsts AS (
+  SELECT l.file_id, l.dkey, min(l.row_seq) AS kept_row_seq
+  FROM landed l JOIN file_cols f ON f.file_id = l.file_id
+  WHERE f.has_Deal_ID GROUP BY l.file_id, l.dkey
+),
+dedup AS (
+  SELECT l.file_id, l.row_seq, l.Deal_ID,
+         CASE WHEN f.has_Deal_ID THEN fr.kept_row_seq ELSE l.row_seq END AS kept_row_seq
+  FROM landed l JOIN file_cols f ON f.file_id = l.file_id
+  LEFT JOIN firsts fr ON fr.file_id = l.file_id AND fr.dkey IS NOT DISTINCT FROM l.dkey
+),
+cleaned AS (
+  SELECT l.file_id, l.row_seq,
+    {_CLEAN},
+    {_BLANKS} AS blanks,
+    f.uploaded_at
+  FROM landed l JOIN file_cols f ON f.file_id = l.file_id
+  JOIN (SELECT row_seq AS d_row_seq, kept_row_seq FROM dedup) d ON d.d_row_seq = l.row_seq
+  WHERE d.kept_row_seq = l.row_seq
+),
+ranked AS (
+  SELECT c.*, row_number() OVER (PARTITION BY Deal_ID ORDER BY uploaded_at DESC, file_id DESC) AS rn
+  FROM cleaned c WHERE Deal_ID IS NOT NULL AND Deal_ID <> 'Unknown'
+),
+deals AS (
+  SELECT * EXCLUDE (rn, blanks, uploaded_at) FROM ranked WHERE rn = 1
+  UNION ALL
+  SELECT * EXCLUDE (blanks, uploaded_at) FROM cleaned WHERE Deal_ID IS NULL OR Deal_ID = 'Unknown'
+)
+"""
+
+
+def with_pipeline(select: str) -> str:
+    """A statement over the shared pipeline steps."""
+    return f"WITH {PIPELINE_CTE.strip()}\n{select}"
+
+
+def _by(dimension: str, order: str) -> str:
+    return with_pipeline(f"""
+SELECT {dimension}, CAST(coalesce(sum(Deal_Value_USD), 0) AS DECIMAL(28,2)) AS revenue,
+       CAST(count(*) AS BIGINT) AS deals,
+       CAST(row_number() OVER (ORDER BY {order}) AS BIGINT) AS position
+FROM deals WHERE {dimension} IS NOT NULL GROUP BY {dimension}""")
+
+
+def _roi(dimension: str, direction: str) -> str:
+    return with_pipeline(f"""
+SELECT *, CAST(row_number() OVER (ORDER BY ROI_Pct {direction} NULLS LAST, {dimension}) AS BIGINT) AS position
+FROM (SELECT {dimension}, Revenue, Cost,
+             CASE WHEN Cost = 0 THEN NULL
+                  ELSE round_even(CAST((Revenue - Cost) * 100 AS DOUBLE) / CAST(Cost AS DOUBLE), 1) END AS ROI_Pct
+      FROM (SELECT {dimension},
+                   CAST(coalesce(sum(CASE WHEN Deal_Status = 'Closed Won' THEN Deal_Value_USD END), 0) AS DECIMAL(28,2)) AS Revenue,
+                   CAST(coalesce(sum(Campaign_Cost), 0) AS DECIMAL(28,2)) AS Cost
+            FROM deals WHERE {dimension} IS NOT NULL GROUP BY {dimension}))""")
+
+
+_WON_FLAGGED = "FROM deals WHERE Deal_Stage = 'Closed Won' AND Churn_Risk = 'High'"
+_FEATURES = """
+SELECT Customer_Name, CAST(sum(Deal_Value_USD) AS DECIMAL(28,2)) AS Total_Revenue,
+       CAST(count(Deal_ID) AS BIGINT) AS Deal_Count,
+       CAST(coalesce(sum(Seats), 0) AS BIGINT) AS Total_Seats,
+       avg(Usage_Hours_Per_Month) AS Avg_Usage_Hours
+FROM deals WHERE Customer_Name IS NOT NULL GROUP BY Customer_Name"""
+_RULE = ("CAST(2 * CAST(Total_Revenue >= 500000 AS INT) + CAST(coalesce(Avg_Usage_Hours, 0) >= 150 AS INT) AS INT)")
+
+ORACLE_SQL: dict[str, str] = {
+    "validate_upload_files": """
+SELECT file_id, file_name, reader, reader IS NOT NULL AS accepted,
+       CASE WHEN reader IS NULL THEN 'Unsupported file type: ' || file_name END AS error
+FROM (SELECT file_id, file_name,
+             CASE lower(CASE WHEN strpos(file_name, '.') > 0 THEN regexp_extract(file_name, '\\.([^.]*)$', 1) END)
+                  WHEN 'csv' THEN 'csv' WHEN 'xlsx' THEN 'workbook' WHEN 'xls' THEN 'workbook' END AS reader
+      FROM upload_files)""",
+    "standardize_headers": f"""
+SELECT sheet_id, CAST(pos - 1 AS BIGINT) AS position, raw_header,
+       CASE WHEN lower(regexp_replace(raw_header, '^\\s+|\\s+$', '', 'g')) IN ({_ALIASES})
+            THEN 'Deal_Value_USD' ELSE raw_header END AS column_name
+FROM (SELECT sheet_id, unnest(header) AS raw_header, generate_subscripts(header, 1) AS pos FROM upload_sheets)""",
+    "parse_money": f"""
+SELECT row_seq, Deal_Value_USD AS raw, {_MONEY} AS value
+FROM (SELECT DISTINCT ON (row_seq) row_seq, Deal_Value_USD FROM deal_rows)""",
+    "parse_booking_date": f"""
+SELECT row_seq, Booking_Date AS raw, {_DATE} AS booking_ts
+FROM (SELECT DISTINCT ON (row_seq) row_seq, Booking_Date FROM deal_rows)""",
+    "clean_uploads": with_pipeline("SELECT * EXCLUDE (blanks, uploaded_at) FROM cleaned"),
+    "merge_deals": with_pipeline("SELECT * FROM deals"),
+    "dedup_deals": with_pipeline("""
+SELECT file_id, row_seq, Deal_ID, kept_row_seq = row_seq AS kept, kept_row_seq FROM dedup"""),
+    "cleaning_summary": with_pipeline("""
+SELECT a.file_id,
+       CAST((SELECT count(*) FROM upload_sheets s WHERE s.file_id = a.file_id) AS BIGINT) AS sheet_count,
+       coalesce((SELECT list(sheet_name ORDER BY sheet_index) FROM upload_sheets s WHERE s.file_id = a.file_id),
+                []::VARCHAR[]) AS sheet_names,
+       CAST((SELECT count(*) FROM landed l WHERE l.file_id = a.file_id) AS BIGINT) AS total_rows_before,
+       CAST((SELECT count(*) FROM cleaned c WHERE c.file_id = a.file_id) AS BIGINT) AS total_rows_after,
+       CAST((SELECT count(*) FROM landed l WHERE l.file_id = a.file_id)
+            - (SELECT count(*) FROM cleaned c WHERE c.file_id = a.file_id) AS BIGINT) AS duplicates_removed,
+       CAST(coalesce((SELECT sum(blanks) FROM cleaned c WHERE c.file_id = a.file_id), 0) AS BIGINT) AS blanks_fixed,
+       CAST(len(coalesce(n.names, []::VARCHAR[])) AS BIGINT) AS columns_detected,
+       coalesce(n.names, []::VARCHAR[]) AS column_names
+FROM accepted a
+LEFT JOIN (SELECT file_id, list(column_name ORDER BY si, p) AS names
+           FROM (SELECT file_id, column_name, min(sheet_index) AS si,
+                        arg_min(position, (sheet_index, position)) AS p
+                 FROM cells GROUP BY file_id, column_name) GROUP BY file_id) n ON n.file_id = a.file_id"""),
+    "parse_failures": with_pipeline(f"""
+SELECT l.file_id, l.row_seq, 'Deal_Value_USD' AS "column", l.Deal_Value_USD AS raw
+FROM landed l JOIN dedup d ON d.row_seq = l.row_seq AND d.kept_row_seq = l.row_seq
+WHERE {_tok('l.Deal_Value_USD')} IS NOT NULL AND ({_MONEY.replace('Deal_Value_USD', 'l.Deal_Value_USD')}) IS NULL
+UNION ALL
+SELECT l.file_id, l.row_seq, 'Booking_Date', l.Booking_Date
+FROM landed l JOIN dedup d ON d.row_seq = l.row_seq AND d.kept_row_seq = l.row_seq
+WHERE {_tok('l.Booking_Date')} IS NOT NULL AND ({_DATE.replace('Booking_Date', 'l.Booking_Date')}) IS NULL"""),
+    "preview_rows": with_pipeline("""
+SELECT CAST(row_number() OVER (ORDER BY row_seq) AS BIGINT) AS position, *
+FROM (SELECT * FROM deals ORDER BY row_seq LIMIT 20)"""),
+    "filter_deals": with_pipeline("""
+SELECT * FROM deals WHERE Fiscal_Year IN (2023, 2024) AND Region IN ('EMEA', 'APAC')"""),
+    "sales_kpis": with_pipeline("""
+SELECT CAST(coalesce(sum(Deal_Value_USD), 0) AS DECIMAL(28,2)) AS total_revenue,
+       CAST(count(*) AS BIGINT) AS deals, CAST(coalesce(sum(Seats), 0) AS BIGINT) AS total_seats,
+       CAST(count(*) FILTER (WHERE Churn_Risk = 'High') AS BIGINT) AS high_risk_deals FROM deals"""),
+    "revenue_by_product": _by("Product", "revenue DESC, Product"),
+    "revenue_by_quarter": _by("Quarter", "Quarter"),
+    "revenue_by_region": _by("Region", "revenue DESC, Region"),
+    "revenue_by_industry": _by("Industry", "revenue DESC, Industry"),
+    "license_distribution": with_pipeline("""
+SELECT License_Type, deals, CAST(deals AS DOUBLE) / sum(deals) OVER () AS share,
+       CAST(row_number() OVER (ORDER BY deals DESC, License_Type) AS BIGINT) AS position
+FROM (SELECT License_Type, CAST(count(*) AS BIGINT) AS deals FROM deals
+      WHERE License_Type IS NOT NULL GROUP BY License_Type)"""),
+    "revenue_by_customer_segment": with_pipeline("""
+SELECT Customer_Segment, CAST(coalesce(sum(Deal_Value_USD), 0) AS DECIMAL(28,2)) AS Total_Revenue,
+       CAST(count(Deal_Value_USD) AS BIGINT) AS Customer_Count,
+       CAST(row_number() OVER (ORDER BY coalesce(sum(Deal_Value_USD), 0) DESC, Customer_Segment) AS BIGINT) AS position
+FROM deals WHERE Customer_Segment IS NOT NULL GROUP BY Customer_Segment"""),
+    "marketing_kpis": with_pipeline("""
+SELECT leads, conversions, cost, won_revenue,
+       CASE WHEN leads > 0 THEN CAST(cost AS DOUBLE) / leads ELSE 0 END AS cost_per_lead,
+       CASE WHEN cost > 0 THEN CAST(won_revenue - cost AS DOUBLE) * 100 / CAST(cost AS DOUBLE) ELSE 0 END AS roi_pct
+FROM (SELECT CAST(coalesce(sum(Leads_Generated), 0) AS BIGINT) AS leads,
+             CAST(count(*) FILTER (WHERE Deal_Status = 'Closed Won') AS BIGINT) AS conversions,
+             CAST(coalesce(sum(Campaign_Cost), 0) AS DECIMAL(28,2)) AS cost,
+             CAST(coalesce(sum(Deal_Value_USD) FILTER (WHERE Deal_Status = 'Closed Won'), 0) AS DECIMAL(28,2)) AS won_revenue
+      FROM deals)"""),
+    "marketing_funnel": with_pipeline("""
+SELECT CAST(position AS BIGINT) AS position, Stage, CAST(Count AS BIGINT) AS Count,
+       CASE WHEN first_value(Count) OVER (ORDER BY position) = 0 THEN NULL
+            ELSE CAST(Count AS DOUBLE) / first_value(Count) OVER (ORDER BY position) * 100 END AS Pct_Initial
+FROM (SELECT 1 AS position, 'Impressions' AS Stage, coalesce(sum(Impressions), 0) AS Count FROM deals
+      UNION ALL SELECT 2, 'Clicks', coalesce(sum(Clicks), 0) FROM deals
+      UNION ALL SELECT 3, 'Leads', coalesce(sum(Leads_Generated), 0) FROM deals
+      UNION ALL SELECT 4, 'Conversions', count(*) FILTER (WHERE Deal_Status = 'Closed Won') FROM deals)"""),
+    "channel_performance": with_pipeline("""
+SELECT Marketing_Channel, Leads, Cost,
+       CASE WHEN Leads = 0 THEN NULL ELSE round_even(CAST(Cost AS DOUBLE) / Leads, 0) END AS Cost_Per_Lead,
+       CAST(row_number() OVER (ORDER BY Leads DESC, Marketing_Channel) AS BIGINT) AS position
+FROM (SELECT Marketing_Channel, CAST(coalesce(sum(Leads_Generated), 0) AS BIGINT) AS Leads,
+             CAST(coalesce(sum(Campaign_Cost), 0) AS DECIMAL(28,2)) AS Cost
+      FROM deals WHERE Marketing_Channel IS NOT NULL GROUP BY Marketing_Channel)"""),
+    "campaign_roi": _roi("Campaign_Source", "ASC"),
+    "channel_roi": _roi("Marketing_Channel", "DESC"),
+    "web_traffic_trend": with_pipeline("""
+SELECT CAST(date_trunc('month', Booking_Date) AS DATE) AS Month,
+       CAST(coalesce(sum(Web_Visits), 0) AS BIGINT) AS Web_Visits
+FROM deals WHERE Booking_Date IS NOT NULL GROUP BY 1"""),
+    "email_engagement": with_pipeline("""
+SELECT *, CAST(row_number() OVER (ORDER BY Avg_Open_Rate DESC NULLS LAST, Campaign_Source) AS BIGINT) AS position
+FROM (SELECT Campaign_Source, round_even(avg(Email_Open_Rate), 2) AS Avg_Open_Rate,
+             round_even(avg(Email_Click_Rate), 2) AS Avg_Click_Rate,
+             CAST(coalesce(sum(Leads_Generated), 0) AS BIGINT) AS Total_Leads
+      FROM deals WHERE Campaign_Source IS NOT NULL GROUP BY Campaign_Source)"""),
+    "top_customers": with_pipeline("""
+SELECT CAST(row_number() OVER (ORDER BY revenue DESC NULLS LAST, Customer_Name) AS BIGINT) AS position,
+       Customer_Name, revenue
+FROM (SELECT Customer_Name, CAST(sum(Deal_Value_USD) AS DECIMAL(28,2)) AS revenue FROM deals
+      WHERE Customer_Name IS NOT NULL GROUP BY Customer_Name)
+ORDER BY position LIMIT 5"""),
+    "top_n_by": with_pipeline("""
+SELECT Region, Product, value, CAST(row_number() OVER (ORDER BY value DESC NULLS LAST, Region, Product) AS BIGINT) AS position
+FROM (SELECT Region, Product, round_even(CAST(sum(Deal_Value_USD) AS DOUBLE), 2) AS value FROM deals
+      WHERE Region IS NOT NULL AND Product IS NOT NULL GROUP BY Region, Product)
+ORDER BY position LIMIT 10"""),
+    "compare_products": with_pipeline("""
+SELECT Region,
+       CAST(sum(CASE WHEN Product = 'Forgeline CAD' THEN Deal_Value_USD END) AS DECIMAL(28,2)) AS revenue_a,
+       CAST(sum(CASE WHEN Product = 'Meshwright Sim' THEN Deal_Value_USD END) AS DECIMAL(28,2)) AS revenue_b
+FROM deals WHERE Region IS NOT NULL AND Product IN ('Forgeline CAD', 'Meshwright Sim') GROUP BY Region"""),
+    "license_trend": with_pipeline("""
+SELECT Fiscal_Year, Quarter,
+       CAST(sum(CASE WHEN License_Type = 'Subscription' THEN Deal_Value_USD END) AS DECIMAL(28,2)) AS subscription_revenue,
+       CAST(sum(CASE WHEN License_Type = 'Perpetual' THEN Deal_Value_USD END) AS DECIMAL(28,2)) AS perpetual_revenue
+FROM deals WHERE Fiscal_Year IS NOT NULL AND Quarter IS NOT NULL
+  AND License_Type IN ('Subscription', 'Perpetual') GROUP BY Fiscal_Year, Quarter"""),
+    "underperforming_regions": with_pipeline("""
+SELECT Region, revenue, mean_revenue, mean_revenue - CAST(revenue AS DOUBLE) AS gap,
+       CAST(row_number() OVER (ORDER BY mean_revenue - CAST(revenue AS DOUBLE) DESC, Region) AS BIGINT) AS position
+FROM (SELECT Region, revenue, avg(CAST(revenue AS DOUBLE)) OVER () AS mean_revenue
+      FROM (SELECT Region, CAST(coalesce(sum(Deal_Value_USD), 0) AS DECIMAL(28,2)) AS revenue FROM deals
+            WHERE Region IS NOT NULL GROUP BY Region))
+WHERE CAST(revenue AS DOUBLE) < mean_revenue"""),
+    "top_customer_licenses": with_pipeline("""
+SELECT License_Type, CAST(count(*) AS BIGINT) AS deals, CAST(coalesce(sum(Seats), 0) AS BIGINT) AS seats,
+       CAST(sum(Deal_Value_USD) AS DECIMAL(28,2)) AS revenue
+FROM deals WHERE License_Type IS NOT NULL AND Customer_Name IN (
+  SELECT Customer_Name FROM deals WHERE Customer_Name IS NOT NULL GROUP BY Customer_Name
+  ORDER BY sum(Deal_Value_USD) DESC NULLS LAST, Customer_Name LIMIT 10)
+GROUP BY License_Type"""),
+    "product_churn_customers": with_pipeline("""
+SELECT Customer_Name, high_risk_deals, revenue,
+       CAST(row_number() OVER (ORDER BY revenue DESC NULLS LAST, Customer_Name) AS BIGINT) AS position
+FROM (SELECT Customer_Name, CAST(count(*) AS BIGINT) AS high_risk_deals,
+             CAST(sum(Deal_Value_USD) AS DECIMAL(28,2)) AS revenue
+      FROM deals WHERE Product = 'Forgeline CAD' AND Churn_Risk = 'High' AND Customer_Name IS NOT NULL
+      GROUP BY Customer_Name)"""),
+    "low_usage_watchlist": with_pipeline("""
+SELECT CAST(row_number() OVER (ORDER BY Deal_Value_USD DESC NULLS LAST, row_seq) AS BIGINT) AS position,
+       row_seq, Customer_Name, Product, Deal_Value_USD, Usage_Hours_Per_Month, Churn_Risk
+FROM deals WHERE Deal_Stage = 'Closed Won' AND Usage_Hours_Per_Month < 100
+ORDER BY position LIMIT 10"""),
+    "urgent_accounts": with_pipeline(f"""
+SELECT CAST(row_number() OVER (ORDER BY Deal_Value_USD DESC NULLS LAST, row_seq) AS BIGINT) AS position,
+       row_seq, Customer_Name, Product, Region, Deal_Value_USD, Usage_Hours_Per_Month, Renewal_Date
+{_WON_FLAGGED} ORDER BY position LIMIT 10"""),
+    "high_risk_accounts": with_pipeline(f"""
+SELECT CAST(row_number() OVER (ORDER BY Deal_Value_USD DESC NULLS LAST, row_seq) AS BIGINT) AS position,
+       row_seq, Customer_Name, Product, Region, Deal_Value_USD, License_Type, Churn_Risk, Seats
+{_WON_FLAGGED}"""),
+    "risk_overview": with_pipeline("""
+SELECT p.Churn_Risk, p.label, CAST(coalesce(c.deals, 0) AS BIGINT) AS deals,
+       CAST(coalesce(c.revenue, 0) AS DECIMAL(28,2)) AS revenue, p.timeline, p.action
+FROM (VALUES ('High', 'High Risk', 'Will likely leave within 90 days', 'Call immediately, assign senior account manager'),
+             ('Medium', 'Medium Risk', 'Showing early warning signs', 'Schedule check-in within 2 weeks'),
+             ('Low', 'Low Risk', 'Stable accounts', 'Continue regular communication'))
+     AS p(Churn_Risk, label, timeline, action)
+LEFT JOIN (SELECT Churn_Risk, count(*) AS deals, sum(Deal_Value_USD) AS revenue FROM deals
+           WHERE Deal_Stage = 'Closed Won' GROUP BY Churn_Risk) c ON c.Churn_Risk = p.Churn_Risk"""),
+    "customer_features": with_pipeline(_FEATURES),
+    "cluster_profile": with_pipeline(f"""
+SELECT _cluster, round_even(CAST(sum(coalesce(Total_Revenue, 0)) AS DOUBLE) / count(*), 1) AS Total_Revenue,
+       round_even(CAST(sum(coalesce(Total_Seats, 0)) AS DOUBLE) / count(*), 1) AS Total_Seats,
+       round_even(sum(coalesce(Avg_Usage_Hours, 0)) / count(*), 1) AS Avg_Usage_Hours,
+       round_even(CAST(sum(coalesce(Deal_Count, 0)) AS DOUBLE) / count(*), 1) AS Deal_Count,
+       CAST(count(*) AS BIGINT) AS Customer_Count
+FROM (SELECT *, {_RULE} AS _cluster FROM ({_FEATURES})) GROUP BY _cluster"""),
+    "approx_top_customers": with_pipeline("""
+SELECT CAST(row_number() OVER (ORDER BY revenue DESC NULLS LAST, Customer_Name) AS BIGINT) AS position,
+       Customer_Name, CAST(revenue AS DOUBLE) AS revenue_est
+FROM (SELECT Customer_Name, sum(Deal_Value_USD) AS revenue FROM deals
+      WHERE Customer_Name IS NOT NULL GROUP BY Customer_Name)
+ORDER BY position LIMIT 20"""),
+    "route_segment_questions": """
+SELECT turn_id, contains(lower(text), 'segment') AS is_segment FROM chat_turns WHERE kind = 'question'""",
+    "evaluator_verdicts": """
+SELECT turn_id, session_id, coalesce(contains(lower(text), 'sufficient'), true) AS sufficient
+FROM chat_turns WHERE kind = 'verdict'""",
+}
