@@ -355,9 +355,18 @@ SELECT CAST(row_number() OVER (ORDER BY revenue DESC NULLS LAST, Customer_Name)
 FROM (SELECT Customer_Name, sum(Deal_Value_USD) AS revenue FROM deals
       WHERE Customer_Name IS NOT NULL GROUP BY Customer_Name)
 ORDER BY position LIMIT 20"""),
+    "stream_ingest_deals": with_pipeline("SELECT * FROM deals"),
+    "stream_revenue_by_month": with_pipeline("""
+SELECT CAST(date_trunc('month', Booking_Date) AS DATE) AS month,
+       CAST(sum(Deal_Value_USD) AS DECIMAL(28,2)) AS revenue, CAST(count(*) AS BIGINT) AS deals
+FROM deals WHERE Booking_Date IS NOT NULL GROUP BY 1"""),
+    "stream_customer_features": with_pipeline(_FEATURES),
     "route_segment_questions": """
 SELECT turn_id, contains(lower(text), 'segment') AS is_segment FROM chat_turns WHERE kind = 'question'""",
     "evaluator_verdicts": """
 SELECT turn_id, session_id, coalesce(contains(lower(text), 'sufficient'), true) AS sufficient
 FROM chat_turns WHERE kind = 'verdict'""",
 }
+
+# The stream's final funnel equals the batch funnel over the published deals.
+ORACLE_SQL["stream_marketing_funnel"] = ORACLE_SQL["marketing_funnel"]
