@@ -18,9 +18,19 @@ def churn_training_set(spark: SparkSession, landing_dir: str) -> DataFrame:
     return churn.churn_training_set(_won(spark, landing_dir)).drop("Deal_ID", "Customer_Name")
 
 
+# Fitted forests of this process, keyed by application, landing folder, the
+# published table they were trained on, and the depth.
+_MODELS: dict[tuple, tuple[DataFrame, object]] = {}
+
+
 def _trained(spark: SparkSession, landing_dir: str, max_depth: int):
-    training = churn.churn_training_set(_won(spark, landing_dir)).checkpoint(eager=True)
-    return training, churn.fit_churn_model(training, max_depth=max_depth)
+    """Training rows and the forest fitted on them, fitted once per published table."""
+    deals = published_deals(spark, landing_dir)
+    key = (spark.sparkContext.applicationId, landing_dir.rstrip("/"), tuple(deals.inputFiles()), max_depth)
+    if key not in _MODELS:
+        training = churn.churn_training_set(churn.won_deals(deals)).checkpoint(eager=True)
+        _MODELS[key] = (training, churn.fit_churn_model(training, max_depth=max_depth))
+    return _MODELS[key]
 
 
 def churn_scoring(spark: SparkSession, landing_dir: str, max_depth: int = churn.MAX_DEPTH) -> DataFrame:

@@ -2,15 +2,45 @@
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 
 from dealscope.operators.publish import merge_deals
-from dealscope.session import tune_for_jobs
+from dealscope.session import list_files, new_run_dir, tune_for_jobs
 from dealscope.sources.landing import Landing
 
+# Published tables of this process: (application, landing folder) ->
+# (fingerprint of the landing files, folder of the written table).
+_PUBLISHED: dict[tuple[str, str], tuple[tuple, str]] = {}
+_LOCK = threading.Lock()
+
+
+def _fingerprint(spark: SparkSession, landing_dir: str) -> tuple:
+    base = landing_dir.rstrip("/")
+    return tuple(tuple(list_files(spark, f"{base}/{table}.parquet"))
+                 for table in ("upload_files", "upload_sheets", "deal_rows"))
+
+
+def published_deals(spark: SparkSession, landing_dir: str, refresh: bool = False) -> DataFrame:
+    """The deals every analysis reads: cleaned files merged in upload order.
 
-def published_deals(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """The deals every analysis reads: cleaned files merged in upload order."""
+    The merge runs once per landing folder and session and is written as
+    Parquet under the checkpoint folder, as the service publishes its table
+    once for all pages; it is rebuilt when any landing file changes (path,
+    size or modification time) or when ``refresh`` is set. Reading the
+    written table also cuts the cleaning lineage, so later jobs neither
+    recompute it nor depend on executors that held its shuffle files.
+    """
     tune_for_jobs(spark)
-    landing = Landing.load(spark, landing_dir)
-    return merge_deals(landing.files, landing.sheets, landing.rows)
+    key = (spark.sparkContext.applicationId, landing_dir.rstrip("/"))
+    fingerprint = _fingerprint(spark, landing_dir)
+    with _LOCK:
+        known = _PUBLISHED.get(key)
+        if known is None or known[0] != fingerprint or refresh:
+            landing = Landing.load(spark, landing_dir)
+            path = new_run_dir(spark, "published-deals")
+            merge_deals(landing.files, landing.sheets, landing.rows).write.parquet(path)
+            known = (fingerprint, path)
+            _PUBLISHED[key] = known
+    return spark.read.parquet(known[1])

@@ -104,3 +104,9 @@ def run_ingest(spark: SparkSession, landing_dir: str, output_dir: str) -> dict[s
     paths["deals"] = f"{output_dir.rstrip('/')}/deals"
     publish.merge_cleaned(cleaned).write.mode("overwrite").parquet(paths["deals"])
     return paths
+
+
+def cleaning_errors(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Files that contribute no rows, with the error text."""
+    land = _landing(spark, landing_dir)
+    return cleaning.cleaning_errors(land.files, land.sheets)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -40,14 +41,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     Streaming state, published tables and lineage cuts live under
-    ``spark.checkpoint.dir``. The setting must exist: a machine-local folder
-    would be lost with its executor.
+    ``spark.checkpoint.dir``. On a cluster the setting must exist, since a
+    machine-local folder would be lost with its executor; a local-mode
+    session without it gets a fresh temporary folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise ValueError("spark.checkpoint.dir is not set; name a shared folder for job state")
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir is not set; name a shared folder for job state")
+        root = tempfile.mkdtemp(prefix="dealscope-checkpoint-")
+        spark.conf.set("spark.checkpoint.dir", root)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
@@ -73,8 +78,20 @@ _JOB_SQL_CONF = {"spark.sql.codegen.hugeMethodLimit": 8000}
 
 
 def tune_for_jobs(spark: SparkSession) -> None:
-    """Lower SQL settings that are above what the jobs need (never raise them)."""
+    """Prepare a session for the jobs: a checkpoint folder, and SQL limits lowered where needed."""
+    checkpoint_root(spark)
     for key, limit in _JOB_SQL_CONF.items():
         current = spark.conf.get(key, None)
         if current is None or int(current) > limit:
             spark.conf.set(key, str(limit))
+
+
+def list_files(spark: SparkSession, path_text: str) -> list[tuple[str, int, int]]:
+    """(path, length, modification time) of a file, or of the files directly in a folder."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(path_text)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    return sorted((str(st.getPath()), int(st.getLen()), int(st.getModificationTime()))
+                  for st in fs.listStatus(path))

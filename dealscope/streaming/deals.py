@@ -86,6 +86,7 @@ class StreamState:
 
 
 def _is_directory(spark: SparkSession, path_text: str) -> bool:
+    """Whether a path is a folder (through the Hadoop file system of the path)."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(path_text)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
