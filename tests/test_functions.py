@@ -64,3 +64,12 @@ def test_format_table_by_type_and_name(spark):
     rows = {r.Campaign_Source: r for r in formatting.format_table(df).collect()}
     assert tuple(rows["A"]) == ("A", "$1,234", "1,234.50", "-100.00", "1")
     assert rows["B"].ROI_Pct == "" and rows["B"].position == "1,234"
+
+
+def test_compact_table_relabels_and_shortens_money(spark):
+    df = spark.createDataFrame([("Acme", Decimal("2500000"), 12, 3.5)],
+                               "Customer_Name string, Deal_Value_USD decimal(18,2), Seats bigint, "
+                               "Usage_Hours_Per_Month double")
+    out = formatting.format_compact_table(df)
+    assert out.columns == ["Customer", "Revenue ($)", "Seats", "Usage (hrs/mo)"]
+    assert tuple(out.first()) == ("Acme", "$2.5M", 12, 3.5)
