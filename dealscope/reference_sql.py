@@ -370,3 +370,122 @@ FROM chat_turns WHERE kind = 'verdict'""",
 
 # The stream's final funnel equals the batch funnel over the published deals.
 ORACLE_SQL["stream_marketing_funnel"] = ORACLE_SQL["marketing_funnel"]
+
+
+def with_steps(extra: str, select: str) -> str:
+    """A statement over the shared pipeline steps plus further named steps."""
+    return f"WITH {PIPELINE_CTE.strip()},\n{extra.strip()}\n{select}"
+
+
+_USAGE_RANK = ("(rank() OVER (ORDER BY {c}) + (count(*) OVER (PARTITION BY {c}) - 1) / 2.0)")
+# Customers with the rule cluster, the four-row profile, and the names given
+# to the clusters in turn (small, champion, at risk, growth).
+_SEGMENT_STEPS = f"""
+customers AS ({_FEATURES}),
+clustered AS (SELECT *, {_RULE} AS _cluster FROM customers),
+profile AS (
+  SELECT _cluster, round_even(CAST(sum(coalesce(Total_Revenue, 0)) AS DOUBLE) / count(*), 1) AS Total_Revenue,
+         round_even(sum(coalesce(Avg_Usage_Hours, 0)) / count(*), 1) AS Avg_Usage_Hours
+  FROM clustered GROUP BY _cluster),
+small AS (SELECT _cluster FROM profile ORDER BY Total_Revenue, _cluster LIMIT 1),
+rest AS (SELECT * FROM profile WHERE _cluster NOT IN (SELECT _cluster FROM small)),
+scored AS (SELECT *, {_USAGE_RANK.format(c='Total_Revenue')} + {_USAGE_RANK.format(c='Avg_Usage_Hours')} AS score
+           FROM rest),
+champ AS (SELECT _cluster FROM scored ORDER BY score DESC, _cluster LIMIT 1),
+last_two AS (SELECT * FROM rest WHERE _cluster NOT IN (SELECT _cluster FROM champ)),
+risk AS (SELECT _cluster FROM last_two ORDER BY Avg_Usage_Hours, _cluster LIMIT 1),
+names AS (
+  SELECT _cluster, CASE WHEN _cluster IN (SELECT _cluster FROM small) THEN 'Small Accounts'
+                        WHEN _cluster IN (SELECT _cluster FROM champ) THEN 'Champions'
+                        WHEN _cluster IN (SELECT _cluster FROM risk) THEN 'At Risk'
+                        ELSE 'Growth Accounts' END AS Segment
+  FROM profile),
+segmented AS (SELECT c.*, n.Segment FROM clustered c JOIN names n ON n._cluster = c._cluster)
+"""
+
+_FILTER_OPTIONS = """
+SELECT dimension, value, CAST(row_number() OVER (PARTITION BY dimension ORDER BY num NULLS LAST, value) AS BIGINT)
+FROM (SELECT DISTINCT 'Fiscal_Year' AS dimension, CAST(Fiscal_Year AS VARCHAR) AS value, Fiscal_Year AS num
+      FROM deals WHERE Fiscal_Year IS NOT NULL
+      UNION SELECT DISTINCT 'Region', Region, NULL FROM deals WHERE Region IS NOT NULL
+      UNION SELECT DISTINCT 'Product', Product, NULL FROM deals WHERE Product IS NOT NULL
+      UNION SELECT DISTINCT 'License_Type', License_Type, NULL FROM deals WHERE License_Type IS NOT NULL
+      UNION SELECT DISTINCT 'Campaign_Source', Campaign_Source, NULL FROM deals WHERE Campaign_Source IS NOT NULL
+      UNION SELECT DISTINCT 'Marketing_Channel', Marketing_Channel, NULL FROM deals WHERE Marketing_Channel IS NOT NULL)"""
+
+
+def _breakdown(name: str, dimension: str, order: str) -> str:
+    return f"""
+SELECT '{name}' AS breakdown, {dimension} AS label, CAST(coalesce(sum(Deal_Value_USD), 0) AS DECIMAL(28,2)) AS revenue,
+       CAST(count(*) AS BIGINT) AS deals, CAST(row_number() OVER (ORDER BY {order}) AS BIGINT) AS position
+FROM filtered WHERE {dimension} IS NOT NULL GROUP BY {dimension}"""
+
+
+ORACLE_SQL.update({
+    "filter_options": with_pipeline(_FILTER_OPTIONS),
+    "sales_dashboard": with_steps(
+        "filtered AS (SELECT * FROM deals WHERE Fiscal_Year IN (2023, 2024) AND Region IN ('EMEA', 'APAC'))",
+        " UNION ALL ".join([
+            _breakdown("product", "Product", "coalesce(sum(Deal_Value_USD), 0) DESC, Product"),
+            _breakdown("quarter", "Quarter", "Quarter"),
+            _breakdown("region", "Region", "coalesce(sum(Deal_Value_USD), 0) DESC, Region"),
+            _breakdown("industry", "Industry", "coalesce(sum(Deal_Value_USD), 0) DESC, Industry"),
+            _breakdown("license", "License_Type", "count(*) DESC, License_Type")])),
+    "sales_dashboard_kpis": with_pipeline("""
+SELECT CAST(coalesce(sum(Deal_Value_USD), 0) AS DECIMAL(28,2)) AS total_revenue,
+       CAST(count(*) AS BIGINT) AS deals, CAST(coalesce(sum(Seats), 0) AS BIGINT) AS total_seats,
+       CAST(count(*) FILTER (WHERE Churn_Risk = 'High') AS BIGINT) AS high_risk_deals
+FROM deals WHERE Fiscal_Year IN (2023, 2024) AND Region IN ('EMEA', 'APAC')"""),
+    "split_chat_replies": """
+SELECT turn_id,
+       regexp_replace(regexp_replace(CASE WHEN strpos(text, '<<<CODE>>>') > 0
+                                          THEN substr(text, 1, strpos(text, '<<<CODE>>>') - 1) ELSE text END,
+                                     '<explanation>|</explanation>', '', 'g'), '^\\s+|\\s+$', '', 'g') AS explanation,
+       regexp_replace(CASE WHEN strpos(text, '<<<CODE>>>') > 0 THEN substr(text, strpos(text, '<<<CODE>>>') + 10)
+                           WHEN text IS NOT NULL THEN '' END, '^\\s+|\\s+$', '', 'g') AS code
+FROM chat_turns WHERE kind = 'chat'""",
+    "dropped_duplicates": with_pipeline(f"""
+SELECT d.file_id, d.row_seq, d.Deal_ID, d.kept_row_seq,
+       ({' AND '.join(f'l.{c} IS NOT DISTINCT FROM k.{c}' for c, _ in DEAL_COLUMNS)}) AS same_values
+FROM dedup d JOIN landed l ON l.row_seq = d.row_seq JOIN landed k ON k.row_seq = d.kept_row_seq
+WHERE d.kept_row_seq <> d.row_seq"""),
+    "name_segments": with_steps(_SEGMENT_STEPS, "SELECT _cluster, Segment FROM names"),
+    "segment_revenue": with_steps(_SEGMENT_STEPS, """
+SELECT Segment, CAST(sum(Total_Revenue) AS DECIMAL(28,2)) AS Total_Revenue, CAST(count(*) AS BIGINT) AS Customer_Count
+FROM segmented GROUP BY Segment"""),
+    "segment_summary": with_steps(_SEGMENT_STEPS, """
+SELECT s.Segment, round_even(CAST(sum(coalesce(Total_Revenue, 0)) AS DOUBLE) / count(*), 1) AS Total_Revenue,
+       round_even(CAST(sum(coalesce(Total_Seats, 0)) AS DOUBLE) / count(*), 1) AS Total_Seats,
+       round_even(sum(coalesce(Avg_Usage_Hours, 0)) / count(*), 1) AS Avg_Usage_Hours,
+       round_even(CAST(sum(coalesce(Deal_Count, 0)) AS DOUBLE) / count(*), 1) AS Deal_Count,
+       CAST(count(*) AS BIGINT) AS Customer_Count, CAST(p.position AS BIGINT) AS position, p.Description, p.Action
+FROM segmented s JOIN (VALUES
+  ('Champions', 1, 'High value, high engagement — protect and reward',
+   'Offer loyalty programs, executive briefings, and early access to new features.'),
+  ('Growth Accounts', 2, 'Growing usage — invest and upsell',
+   'Assign dedicated CSMs, schedule QBRs, and present upsell opportunities.'),
+  ('At Risk', 3, 'High spend but low usage — intervene now',
+   'Trigger immediate outreach, run health checks, and offer re-onboarding.'),
+  ('Small Accounts', 4, 'Low engagement — maintain with minimal effort',
+   'Automate touchpoints, provide self-serve resources, monitor for churn signals.'))
+  AS p(Segment, position, Description, Action) ON p.Segment = s.Segment
+GROUP BY s.Segment, p.position, p.Description, p.Action"""),
+    "customer_segments": with_steps(_SEGMENT_STEPS, """
+SELECT CAST(row_number() OVER (ORDER BY Total_Revenue DESC NULLS LAST, Customer_Name) AS BIGINT) AS position,
+       Customer_Name, Segment, Total_Revenue, Deal_Count, Total_Seats, Avg_Usage_Hours FROM segmented"""),
+    "segment_points": with_steps(_SEGMENT_STEPS, """
+SELECT Customer_Name, Segment, Total_Revenue, Avg_Usage_Hours AS usage, Total_Seats FROM segmented
+WHERE Segment IN ('Champions', 'At Risk')"""),
+    "segment_churn_exposure": with_steps(_SEGMENT_STEPS, """
+SELECT Segment, CAST(count(*) AS BIGINT) AS customers, CAST(coalesce(sum(f), 0) AS BIGINT) AS flagged_deals,
+       CAST(coalesce(sum(r), 0) AS DECIMAL(28,2)) AS revenue_at_risk,
+       CASE WHEN sum(w) = 0 OR sum(w) IS NULL THEN NULL
+            ELSE CAST(coalesce(sum(r), 0) AS DOUBLE) / CAST(sum(w) AS DOUBLE) END AS share_at_risk
+FROM segmented s LEFT JOIN (
+  SELECT Customer_Name,
+         count(*) FILTER (WHERE Deal_Stage = 'Closed Won' AND Churn_Risk = 'High') AS f,
+         sum(Deal_Value_USD) FILTER (WHERE Deal_Stage = 'Closed Won' AND Churn_Risk = 'High') AS r,
+         sum(Deal_Value_USD) FILTER (WHERE Deal_Stage = 'Closed Won') AS w
+  FROM deals WHERE Customer_Name IS NOT NULL GROUP BY Customer_Name) x ON x.Customer_Name = s.Customer_Name
+GROUP BY Segment"""),
+})

@@ -8,11 +8,11 @@ import math
 
 
 def normalize(value):
-    """A comparable form: floats to 6 places, decimals to 2, lists and rows to tuples."""
+    """A comparable form: decimals to float, lists and rows to tuples, NaN to None."""
     if isinstance(value, float):
-        return None if math.isnan(value) else round(value, 6)
+        return None if math.isnan(value) else value
     if isinstance(value, decimal.Decimal):
-        return round(float(value), 2)
+        return float(value)
     if isinstance(value, (list, tuple)):
         return tuple(normalize(v) for v in value)
     if isinstance(value, datetime.datetime):
@@ -22,5 +22,24 @@ def normalize(value):
     return value
 
 
+def _sort_key(row):
+    return repr(tuple(round(v, 3) if isinstance(v, float) else v for v in row))
+
+
 def rows_of(rows) -> list[tuple]:
-    return sorted((tuple(normalize(v) for v in r) for r in rows), key=repr)
+    """Rows in a canonical order (floats rounded only for ordering)."""
+    return sorted((tuple(normalize(v) for v in r) for r in rows), key=_sort_key)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, (float, int)) or isinstance(b, float) and isinstance(a, (float, int)):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def same_rows(actual, expected) -> bool:
+    """Whether two row collections are equal as multisets, floats within a tiny tolerance."""
+    left, right = rows_of(actual), rows_of(expected)
+    return len(left) == len(right) and all(_close(a, b) for a, b in zip(left, right))

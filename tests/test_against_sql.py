@@ -7,13 +7,13 @@ import os
 import duckdb
 import pytest
 
-from dealscope.plans import (approximate, churn, ingest, marketing, replies, sales, segments,
+from dealscope.plans import (agent, approximate, churn, ingest, marketing, replies, sales, segments,
                              streaming)
 from dealscope.reference_sql import ORACLE_SQL
-from tests.helpers import rows_of
+from tests.helpers import same_rows
 
 JOBS = {}
-for module in (approximate, churn, ingest, marketing, replies, sales, segments, streaming):
+for module in (agent, approximate, churn, ingest, marketing, replies, sales, segments, streaming):
     for name in ORACLE_SQL:
         if hasattr(module, name):
             JOBS[name] = getattr(module, name)
@@ -33,9 +33,9 @@ def landing(request, data_root):
 @pytest.mark.parametrize("name", sorted(ORACLE_SQL))
 def test_query_matches_sql(spark, landing, name):
     folder, con = landing
-    expected = rows_of(con.execute(ORACLE_SQL[name]).fetchall())
-    actual = rows_of(JOBS[name](spark, folder).collect())
-    assert actual == expected
+    expected = con.execute(ORACLE_SQL[name]).fetchall()
+    actual = JOBS[name](spark, folder).collect()
+    assert same_rows(actual, expected)
 
 
 def test_every_sql_statement_has_a_job():

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from dealscope.operators import marketing, publish, segments
 from dealscope.sources.landing import Landing
 from dealscope.streaming import deals as stream
-from tests.helpers import rows_of
+from tests.helpers import same_rows
 
 
 def _write_batches(spark, source_dir, target_dir, parts):
@@ -55,12 +55,12 @@ def test_stream_matches_batch_after_restart(spark, small_dir, scratch_dir):
 
     batch = Landing.load(spark, landing_dir)
     expected = publish.merge_deals(batch.files, batch.sheets, batch.rows)
-    assert rows_of(stream.published(spark, state).collect()) == rows_of(expected.collect())
-    assert rows_of(stream.funnel(spark, state).collect()) == rows_of(marketing.marketing_funnel(expected).collect())
-    assert rows_of(stream.customer_features(spark, state).collect()) == \
-        rows_of(segments.customer_features(expected).collect())
+    assert same_rows(stream.published(spark, state).collect(), expected.collect())
+    assert same_rows(stream.funnel(spark, state).collect(), marketing.marketing_funnel(expected).collect())
+    assert same_rows(stream.customer_features(spark, state).collect(),
+                     segments.customer_features(expected).collect())
     month_expected = (expected.where(F.col("Booking_Date").isNotNull())
                       .groupBy(F.trunc("Booking_Date", "month").alias("month"))
                       .agg(F.sum("Deal_Value_USD").cast("decimal(28,2)").alias("revenue"),
                            F.count(F.lit(1)).alias("deals")))
-    assert rows_of(stream.revenue_by_month(spark, state).collect()) == rows_of(month_expected.collect())
+    assert same_rows(stream.revenue_by_month(spark, state).collect(), month_expected.collect())
