@@ -55,7 +55,8 @@ def column_mask(columns: Column) -> Column:
     return mask
 
 
-def landed_rows(files: DataFrame, sheets: DataFrame, rows: DataFrame) -> DataFrame:
+def landed_rows(files: DataFrame, sheets: DataFrame, rows: DataFrame,
+                catalog: DataFrame | None = None) -> DataFrame:
     """Landed rows of cleanable accepted files, each ``row_seq`` once.
 
     Adds file_id, the file's upload time, ``_colmask`` (which business columns
@@ -65,7 +66,8 @@ def landed_rows(files: DataFrame, sheets: DataFrame, rows: DataFrame) -> DataFra
     stays hash partitioned and sorted by ``row_seq``, which the later joins on
     ``row_seq`` reuse without another shuffle of the wide rows.
     """
-    catalog = (file_catalog(files, sheets).where(F.col("error").isNull())
+    catalog = file_catalog(files, sheets) if catalog is None else catalog
+    catalog = (catalog.where(F.col("error").isNull())
                .select("file_id", "uploaded_at", column_mask(F.col("column_names")).alias("_colmask")))
     sheet_file = sheets.select("sheet_id", "file_id")
     return (rows.repartition("row_seq").dropDuplicates(["row_seq"])
@@ -84,13 +86,18 @@ def first_rows(landed: DataFrame, with_digest: bool = False) -> DataFrame:
     grouped = landed.where(_has("Deal_ID")).groupBy("file_id", "_dkey")
     if not with_digest:
         return grouped.agg(F.min("row_seq").alias("kept_row_seq"))
+    digest = F.col("_digest") if "_digest" in landed.columns else _landed_digest()
     return (grouped
-            .agg(F.min_by(F.struct(F.col("row_seq").alias("kept_row_seq"),
-                                   _landed_digest().alias("_kept_hash")),
+            .agg(F.min_by(F.struct(F.col("row_seq").alias("kept_row_seq"), digest.alias("_kept_hash")),
                           F.col("row_seq")).alias("_first"))
             .select("file_id", "_dkey", "_first.kept_row_seq", "_first._kept_hash"))
 
 
+def with_digest(landed: DataFrame) -> DataFrame:
+    """Landed rows with ``_digest`` of their business values, computed once per row."""
+    return landed.withColumn("_digest", _landed_digest())
+
+
 def _landed_digest() -> Column:
     """A SHA-256 digest of the business columns as landed (nulls distinguished)."""
     return F.sha2(F.to_json(F.struct(*[F.col(c) for c in BUSINESS_COLUMNS])), 256)
@@ -123,7 +130,8 @@ def dedup_report(landed: DataFrame) -> DataFrame:
         "file_id", "row_seq", "Deal_ID",
         (kept_seq == F.col("row_seq")).alias("kept"),
         kept_seq.alias("kept_row_seq"),
-        F.when(has_id, _landed_digest() == F.col("_kept_hash")).otherwise(F.lit(True)).alias("same_values"),
+        F.when(has_id, (F.col("_digest") if "_digest" in landed.columns else _landed_digest())
+               == F.col("_kept_hash")).otherwise(F.lit(True)).alias("same_values"),
     )
 
 
@@ -160,12 +168,13 @@ def _clean_value(name: str, dtype: str) -> tuple[Column, Column]:
     return F.coalesce(raw, F.lit(0).cast(dtype)), raw.isNull()
 
 
-def clean_columns(df: DataFrame) -> DataFrame:
+def clean_columns(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Parse and fill the business columns of landed rows, per the row's own file.
 
     Missing text becomes 'Unknown' and missing numbers 0 in the file's own
     columns; Booking_Date stays null; columns the file lacks stay null. Adds
-    ``_blanks``, the number of missing cells of the row before filling.
+    ``_blanks``, the number of missing cells of the row before filling, and
+    carries the ``keep`` columns through unchanged.
     """
     parsed = parse_landed(df)
     flags = parsed.select("*", *[_has(name).alias(f"_has_{i}") for i, (name, _) in enumerate(DEAL_COLUMNS)])
@@ -179,7 +188,7 @@ def clean_columns(df: DataFrame) -> DataFrame:
     for b in blanks[1:]:
         total = total + b
     return flags.select("file_id", "row_seq", *values, total.cast("bigint").alias("_blanks"),
-                        "uploaded_at")
+                        "uploaded_at", *keep)
 
 
 def clean_uploads(files: DataFrame, sheets: DataFrame, rows: DataFrame,
@@ -266,3 +275,43 @@ def parsed_booking_dates(rows: DataFrame) -> DataFrame:
     return (rows.select("row_seq", "Booking_Date").dropDuplicates(["row_seq"])
             .select("row_seq", F.col("Booking_Date").alias("raw"),
                     parse_booking_date("Booking_Date").alias("booking_ts")))
+
+
+def clean_kept(landed: DataFrame, report: DataFrame) -> DataFrame:
+    """Cleaned kept rows, with ``_blanks``, ``uploaded_at`` and the raw money and date text.
+
+    ``report`` is :func:`dedup_report` output (possibly read back from
+    storage); kept rows are joined on the unique row_seq.
+    """
+    kept = report.where("kept").select("row_seq")
+    rows = landed.join(kept, "row_seq", "left_semi").withColumns(
+        {"_money_raw": F.col("Deal_Value_USD"), "_date_raw": F.col("Booking_Date")})
+    return clean_columns(rows, keep=("_money_raw", "_date_raw"))
+
+
+def summarize(catalog: DataFrame, report: DataFrame, cleaned: DataFrame) -> DataFrame:
+    """Cleaning summary per cleanable accepted file from the dedup report and cleaned rows."""
+    before = report.groupBy("file_id").agg(F.count(F.lit(1)).alias("total_rows_before"))
+    after = cleaned.groupBy("file_id").agg(F.count(F.lit(1)).alias("total_rows_after"),
+                                           F.sum("_blanks").alias("blanks_fixed"))
+    out = (catalog.where(F.col("error").isNull()).join(before, "file_id", "left").join(after, "file_id", "left")
+           .select("file_id", "sheet_count", "sheet_names",
+                   F.coalesce("total_rows_before", F.lit(0)).cast("bigint").alias("total_rows_before"),
+                   F.coalesce("total_rows_after", F.lit(0)).cast("bigint").alias("total_rows_after"),
+                   F.coalesce("blanks_fixed", F.lit(0)).cast("bigint").alias("blanks_fixed"),
+                   F.size("column_names").cast("bigint").alias("columns_detected"), "column_names"))
+    return out.select("file_id", "sheet_count", "sheet_names", "total_rows_before", "total_rows_after",
+                      (F.col("total_rows_before") - F.col("total_rows_after")).alias("duplicates_removed"),
+                      "blanks_fixed", "columns_detected", "column_names")
+
+
+def failures_of(cleaned: DataFrame) -> DataFrame:
+    """Parse failures of cleaned rows that carry their raw money and date text."""
+    parts = []
+    for name, raw_col, parsed in [("Deal_Value_USD", "_money_raw", parse_money),
+                                  ("Booking_Date", "_date_raw", parse_booking_date)]:
+        raw = F.col(raw_col)
+        present = null_missing_tokens(raw).isNotNull()
+        parts.append(cleaned.where(present & parsed(raw).isNull())
+                     .select("file_id", "row_seq", F.lit(name).alias("column"), raw.alias("raw")))
+    return parts[0].unionByName(parts[1])

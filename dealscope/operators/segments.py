@@ -110,7 +110,7 @@ def kmeans_customer_clusters(scaled: DataFrame, k: int = NUM_CLUSTERS, restarts:
         def fit(s: int):
             return KMeans(k=k, maxIter=max_iter, seed=s, tol=1e-6, initMode="k-means||",
                           featuresCol="features", predictionCol="cluster").fit(points)
-        with ThreadPoolExecutor(max_workers=min(restarts, 4)) as pool:
+        with ThreadPoolExecutor(max_workers=restarts) as pool:
             models = list(pool.map(fit, [seed + i for i in range(restarts)]))
         best = min(models, key=lambda m: m.summary.trainingCost)
         centers = [list(map(float, c)) for c in best.clusterCenters()]

@@ -73,18 +73,21 @@ def file_catalog(files: DataFrame, sheets: DataFrame) -> DataFrame:
         F.transform(F.array_sort(F.collect_list(F.struct("sheet_index", "sheet_name"))),
                     lambda s: s["sheet_name"]).alias("sheet_names"),
     )
-    first_seen = cells.groupBy("file_id", "column_name").agg(
-        F.min(F.struct("sheet_index", "position")).alias("first"))
-    columns = first_seen.groupBy("file_id").agg(
+    # One aggregate per (file, column) gives the first position and whether a
+    # sheet repeats the column (more cells than sheets holding it).
+    per_column = cells.groupBy("file_id", "column_name").agg(
+        F.min(F.struct("sheet_index", "position")).alias("first"),
+        F.count(F.lit(1)).alias("_cells"), F.count_distinct("sheet_id").alias("_sheets"))
+    columns = per_column.groupBy("file_id").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("first", "column_name"))),
-                    lambda s: s["column_name"]).alias("column_names"))
-    repeated = (cells.groupBy("file_id", "sheet_id", "column_name").count().where("count > 1")
-                .groupBy("file_id").agg(F.array_sort(F.collect_set("column_name")).alias("_repeated")))
+                    lambda s: s["column_name"]).alias("column_names"),
+        F.array_sort(F.collect_list(F.when(F.col("_cells") > F.col("_sheets"), F.col("column_name"))))
+         .alias("_repeated"))
+    columns = columns.withColumn("_repeated", F.when(F.size("_repeated") > 0, F.col("_repeated")))
 
     return (accepted
             .join(sheet_info, "file_id", "left")
             .join(columns, "file_id", "left")
-            .join(repeated, "file_id", "left")
             .select(
                 "file_id", "file_name", "uploaded_at",
                 F.coalesce("sheet_count", F.lit(0)).cast("bigint").alias("sheet_count"),

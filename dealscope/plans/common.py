@@ -1,18 +1,30 @@
-"""Shared plan steps: from a landing folder to the published deals table."""
+"""Shared plan steps: from a landing folder to the ingest outputs and the published deals."""
 
 from __future__ import annotations
 
 import threading
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dealscope.operators.publish import merge_deals
+from dealscope.operators import cleaning, publish, uploads
 from dealscope.session import list_files, new_run_dir, tune_for_jobs
 from dealscope.sources.landing import Landing
 
-# Published tables of this process: (application, landing folder) ->
-# (fingerprint of the landing files, folder of the written table).
-_PUBLISHED: dict[tuple[str, str], tuple[tuple, str]] = {}
+
+@dataclass(frozen=True)
+class IngestTables:
+    """Folders of one ingest run's written outputs."""
+
+    catalog: str
+    report: str
+    cleaned: str
+    deals: str
+
+
+# Ingest runs of this process: (application, landing folder) ->
+# (fingerprint of the landing files, written outputs).
+_INGESTS: dict[tuple[str, str], tuple[tuple, IngestTables]] = {}
 _LOCK = threading.Lock()
 
 
@@ -22,25 +34,52 @@ def _fingerprint(spark: SparkSession, landing_dir: str) -> tuple:
                  for table in ("upload_files", "upload_sheets", "deal_rows"))
 
 
-def published_deals(spark: SparkSession, landing_dir: str, refresh: bool = False) -> DataFrame:
-    """The deals every analysis reads: cleaned files merged in upload order.
-
-    The merge runs once per landing folder and session and is written as
-    Parquet under the checkpoint folder, as the service publishes its table
-    once for all pages; it is rebuilt when any landing file changes (path,
-    size or modification time) or when ``refresh`` is set. Reading the
-    written table also cuts the cleaning lineage, so later jobs neither
-    recompute it nor depend on executors that held its shuffle files.
+def _run_ingest(spark: SparkSession, landing_dir: str) -> IngestTables:
+    """Clean and publish once, writing each stage for the jobs that read it.
+
+    The upload catalog (one row per file) is written first and read back, so
+    the many uses below scan a small table instead of re-deriving it. The
+    landed rows (replays dropped) are written once; the dedup report holds
+    key columns of every landed row; the cleaned table the kept rows; the
+    deals are merged from the written cleaned rows.
+    """
+    land = Landing.load(spark, landing_dir)
+    base = new_run_dir(spark, "ingest")
+    tables = IngestTables(f"{base}/catalog", f"{base}/dedup_report", f"{base}/cleaned", f"{base}/deals")
+    uploads.file_catalog(land.files, land.sheets).write.parquet(tables.catalog)
+    catalog = spark.read.parquet(tables.catalog)
+    # The landed rows feed both the dedup report and the cleaned table; they
+    # are written once, with their digest, instead of being shuffled twice.
+    landed_dir = f"{base}/landed"
+    cleaning.with_digest(cleaning.landed_rows(land.files, land.sheets, land.rows, catalog)).write.parquet(landed_dir)
+    landed = spark.read.parquet(landed_dir)
+    cleaning.dedup_report(landed).write.parquet(tables.report)
+    report = spark.read.parquet(tables.report)
+    cleaning.clean_kept(landed, report).write.parquet(tables.cleaned)
+    publish.merge_cleaned(spark.read.parquet(tables.cleaned)).write.parquet(tables.deals)
+    return tables
+
+
+def ingest_tables(spark: SparkSession, landing_dir: str, refresh: bool = False) -> IngestTables:
+    """The ingest outputs of a landing folder, built once per session and landing state.
+
+    The service cleans an upload once and every page reads the result; here
+    the outputs are written under the checkpoint folder and rebuilt when any
+    landing file changes (path, size or modification time) or on ``refresh``.
+    Reading written tables also cuts the cleaning lineage, so later jobs do
+    not depend on executors that held its shuffle files.
     """
     tune_for_jobs(spark)
     key = (spark.sparkContext.applicationId, landing_dir.rstrip("/"))
     fingerprint = _fingerprint(spark, landing_dir)
     with _LOCK:
-        known = _PUBLISHED.get(key)
+        known = _INGESTS.get(key)
         if known is None or known[0] != fingerprint or refresh:
-            landing = Landing.load(spark, landing_dir)
-            path = new_run_dir(spark, "published-deals")
-            merge_deals(landing.files, landing.sheets, landing.rows).write.parquet(path)
-            known = (fingerprint, path)
-            _PUBLISHED[key] = known
-    return spark.read.parquet(known[1])
+            known = (fingerprint, _run_ingest(spark, landing_dir))
+            _INGESTS[key] = known
+    return known[1]
+
+
+def published_deals(spark: SparkSession, landing_dir: str, refresh: bool = False) -> DataFrame:
+    """The deals every analysis reads: cleaned files merged in upload order."""
+    return spark.read.parquet(ingest_tables(spark, landing_dir, refresh).deals)

@@ -7,9 +7,10 @@ result table; ``run_ingest`` also writes every output of the ingest.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dealscope.operators import cleaning, publish, uploads
-from dealscope.plans.common import published_deals
+from dealscope.plans.common import ingest_tables, published_deals
 from dealscope.session import tune_for_jobs
 from dealscope.sources.landing import Landing
 
@@ -31,32 +32,32 @@ def standardize_headers(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def clean_uploads(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Typed, deduplicated, filled deal rows of every accepted file."""
-    land = _landing(spark, landing_dir)
-    return cleaning.clean_uploads(land.files, land.sheets, land.rows)
+    tables = ingest_tables(spark, landing_dir)
+    return spark.read.parquet(tables.cleaned).select(*cleaning.DEALS_COLUMNS)
 
 
 def cleaning_summary(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The cleaning counts per accepted file."""
-    land = _landing(spark, landing_dir)
-    return cleaning.cleaning_summary(land.files, land.sheets, land.rows)
+    tables = ingest_tables(spark, landing_dir)
+    return cleaning.summarize(spark.read.parquet(tables.catalog), spark.read.parquet(tables.report),
+                              spark.read.parquet(tables.cleaned))
 
 
 def dedup_deals(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Which row survives the first-row-per-deal rule, for every landed row."""
-    land = _landing(spark, landing_dir)
-    return cleaning.dedup_deals(land.files, land.sheets, land.rows)
+    report = spark.read.parquet(ingest_tables(spark, landing_dir).report)
+    return report.select("file_id", "row_seq", "Deal_ID", "kept", "kept_row_seq")
 
 
 def dropped_duplicates(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The quarantine of rows removed as duplicates."""
-    land = _landing(spark, landing_dir)
-    return cleaning.dropped_duplicates(land.files, land.sheets, land.rows)
+    report = spark.read.parquet(ingest_tables(spark, landing_dir).report)
+    return report.where(~F.col("kept")).select("file_id", "row_seq", "Deal_ID", "kept_row_seq", "same_values")
 
 
 def parse_failures(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Kept rows whose money or booking date text did not parse."""
-    land = _landing(spark, landing_dir)
-    return cleaning.parse_failures(land.files, land.sheets, land.rows)
+    return cleaning.failures_of(spark.read.parquet(ingest_tables(spark, landing_dir).cleaned))
 
 
 def parse_money(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -87,22 +88,18 @@ def run_ingest(spark: SparkSession, landing_dir: str, output_dir: str) -> dict[s
     contribute no rows), ``quarantine`` (removed duplicates) and
     ``parse_failures`` under ``output_dir``; returns the written paths.
     """
-    land = _landing(spark, landing_dir)
     outputs = {
-        "cleaned": cleaning.clean_uploads(land.files, land.sheets, land.rows),
-        "cleaning_summary": cleaning.cleaning_summary(land.files, land.sheets, land.rows),
-        "cleaning_errors": cleaning.cleaning_errors(land.files, land.sheets),
-        "quarantine": cleaning.dropped_duplicates(land.files, land.sheets, land.rows),
-        "parse_failures": cleaning.parse_failures(land.files, land.sheets, land.rows),
+        "deals": merge_deals(spark, landing_dir),
+        "cleaned": clean_uploads(spark, landing_dir),
+        "cleaning_summary": cleaning_summary(spark, landing_dir),
+        "cleaning_errors": cleaning_errors(spark, landing_dir),
+        "quarantine": dropped_duplicates(spark, landing_dir),
+        "parse_failures": parse_failures(spark, landing_dir),
     }
     paths = {}
     for name, df in outputs.items():
         paths[name] = f"{output_dir.rstrip('/')}/{name}"
         df.write.mode("overwrite").parquet(paths[name])
-    # The published table is merged from the cleaned rows just written.
-    cleaned = cleaning.clean_uploads(land.files, land.sheets, land.rows, keep_internal=True)
-    paths["deals"] = f"{output_dir.rstrip('/')}/deals"
-    publish.merge_cleaned(cleaned).write.mode("overwrite").parquet(paths["deals"])
     return paths
 
 
