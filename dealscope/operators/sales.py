@@ -16,6 +16,17 @@ REVENUE = "Deal_Value_USD"
 DASHBOARD_FILTERS = ("Fiscal_Year", "Region", "Product", "License_Type")
 
 
+def select_available(df: DataFrame, wanted: Sequence[str], required: Sequence[str] = ()) -> DataFrame:
+    """Project the wanted columns that exist (exact, case-sensitive names).
+
+    Fails with a ValueError naming the required columns that are missing.
+    """
+    missing = [c for c in required if c not in df.columns]
+    if missing:
+        raise ValueError(f"Required columns missing: {', '.join(missing)}")
+    return df.select(*[F.col(f"`{c}`") for c in wanted if c in df.columns])
+
+
 def filter_in_lists(deals: DataFrame, selections: dict[str, Sequence | None]) -> DataFrame:
     """Keep rows whose value is in every given list (exact match; null never matches).
 

@@ -151,8 +151,12 @@ def cluster_profile(clustered: DataFrame, cluster_col: str = "_cluster") -> Data
                  F.count(F.lit(1)).alias("Customer_Count")))
 
 
-def _average_rank(col: str) -> Column:
-    """Ascending rank where ties share the mean of their ranks (for a few grouped rows)."""
+def average_rank(col: str) -> Column:
+    """Ascending rank where ties share the mean of their ranks.
+
+    The window is unpartitioned, so use it on grouped rows only (for example
+    the k cluster means).
+    """
     return (F.rank().over(Window.orderBy(F.col(col).asc())).cast("double")
             + (F.count(F.lit(1)).over(Window.partitionBy(col)) - 1) / 2.0)
 
@@ -174,7 +178,7 @@ def name_segments(profile: DataFrame, cluster_col: str = "_cluster") -> DataFram
     c = F.col(cluster_col)
     step1 = profile.withColumn("_small", F.row_number().over(Window.orderBy(F.col("Total_Revenue").asc(), c.asc())) == 1)
     rest = step1.where(~F.col("_small"))
-    scored = rest.withColumn("_score", _average_rank("Total_Revenue") + _average_rank(usage))
+    scored = rest.withColumn("_score", average_rank("Total_Revenue") + average_rank(usage))
     step2 = scored.withColumn("_champ", F.row_number().over(Window.orderBy(F.col("_score").desc(), c.asc())) == 1)
     last_two = step2.where(~F.col("_champ"))
     step3 = last_two.withColumn("_risk", F.row_number().over(Window.orderBy(F.col(usage).asc(), c.asc())) == 1)

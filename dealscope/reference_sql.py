@@ -489,3 +489,44 @@ FROM segmented s LEFT JOIN (
   FROM deals WHERE Customer_Name IS NOT NULL GROUP BY Customer_Name) x ON x.Customer_Name = s.Customer_Name
 GROUP BY Segment"""),
 })
+
+
+def _body(name: str) -> str:
+    """The SELECT of a pipeline statement, without the shared steps."""
+    prefix = f"WITH {PIPELINE_CTE.strip()}\n"
+    return ORACLE_SQL[name][len(prefix):]
+
+
+_KPI_LABELS = ("leads", "conversions", "cost", "won_revenue", "cost_per_lead", "roi_pct")
+
+ORACLE_SQL.update({
+    "marketing_report": with_steps(
+        f"""kpi AS ({_body('marketing_kpis')}),
+funnel AS ({_body('marketing_funnel')}),
+channels AS ({_body('channel_performance')}),
+campaigns AS ({_body('campaign_roi')}),
+web AS ({_body('web_traffic_trend')}),
+email AS ({_body('email_engagement')})""",
+        " UNION ALL ".join([f"SELECT 'kpi' AS section, '{k}' AS label, CAST({k} AS DOUBLE) AS value FROM kpi"
+                            for k in _KPI_LABELS] + [
+            "SELECT 'funnel', Stage, CAST(Count AS DOUBLE) FROM funnel",
+            "SELECT 'channel_cost_per_lead', Marketing_Channel, Cost_Per_Lead FROM channels",
+            "SELECT 'campaign_roi', Campaign_Source, ROI_Pct FROM campaigns",
+            "SELECT 'web_visits', strftime(Month, '%Y-%m'), CAST(Web_Visits AS DOUBLE) FROM web",
+            "SELECT 'email_open_rate', Campaign_Source, Avg_Open_Rate FROM email"])),
+    "standardize_customers": with_steps(f"customers AS ({_FEATURES})", """
+SELECT Customer_Name,
+       CASE WHEN stddev_pop(CAST(coalesce(Total_Revenue, 0) AS DOUBLE)) OVER () > 0
+            THEN (CAST(coalesce(Total_Revenue, 0) AS DOUBLE) - avg(CAST(coalesce(Total_Revenue, 0) AS DOUBLE)) OVER ())
+                 / stddev_pop(CAST(coalesce(Total_Revenue, 0) AS DOUBLE)) OVER () ELSE 0 END AS z_revenue,
+       CASE WHEN stddev_pop(CAST(Total_Seats AS DOUBLE)) OVER () > 0
+            THEN (Total_Seats - avg(CAST(Total_Seats AS DOUBLE)) OVER ()) / stddev_pop(CAST(Total_Seats AS DOUBLE)) OVER ()
+            ELSE 0 END AS z_seats,
+       CASE WHEN stddev_pop(coalesce(Avg_Usage_Hours, 0)) OVER () > 0
+            THEN (coalesce(Avg_Usage_Hours, 0) - avg(coalesce(Avg_Usage_Hours, 0)) OVER ())
+                 / stddev_pop(coalesce(Avg_Usage_Hours, 0)) OVER () ELSE 0 END AS z_usage,
+       CASE WHEN stddev_pop(CAST(Deal_Count AS DOUBLE)) OVER () > 0
+            THEN (Deal_Count - avg(CAST(Deal_Count AS DOUBLE)) OVER ()) / stddev_pop(CAST(Deal_Count AS DOUBLE)) OVER ()
+            ELSE 0 END AS z_deals
+FROM customers"""),
+})

@@ -73,3 +73,32 @@ def test_compact_table_relabels_and_shortens_money(spark):
     out = formatting.format_compact_table(df)
     assert out.columns == ["Customer", "Revenue ($)", "Seats", "Usage (hrs/mo)"]
     assert tuple(out.first()) == ("Acme", "$2.5M", 12, 3.5)
+
+
+def test_select_available_and_required(spark):
+    import pytest
+    from dealscope.operators.sales import select_available
+    df = spark.createDataFrame([(1, 2)], "a bigint, B bigint")
+    assert select_available(df, ["a", "b", "B"]).columns == ["a", "B"]
+    with pytest.raises(ValueError, match="Churn_Risk"):
+        select_available(df, ["a"], required=["Churn_Risk"])
+
+
+def test_average_rank_shares_ties(spark):
+    from dealscope.operators.segments import average_rank
+    df = spark.createDataFrame([(1, 10.0), (2, 20.0), (3, 20.0), (4, 30.0)], "k int, v double")
+    ranks = {r.k: r.r for r in df.select("k", average_rank("v").alias("r")).collect()}
+    assert ranks == {1: 1.0, 2: 2.5, 3: 2.5, 4: 4.0}
+
+
+def test_load_uploads_dispatches_by_extension(spark, scratch_dir):
+    import os
+    from dealscope.sources.uploads import load_uploads
+    # A made-up upload for the test.
+    path = os.path.join(scratch_dir, "Deals.CSV")
+    with open(path, "w") as handle:
+        handle.write('Deal_ID, Sales Amount ,Region\nid1,"$1,200.50",EMEA\nid2,NA,APAC\n')
+    csv_rows, books, errors = load_uploads(spark, [path, os.path.join(scratch_dir, "notes.txt")])
+    assert books is None and errors == ["Unsupported file type: notes.txt"]
+    rows = {r.Deal_ID: r for r in csv_rows.collect()}
+    assert rows["id1"].Deal_Value_USD == "$1,200.50" and rows["id2"].Deal_Value_USD is None
