@@ -13,9 +13,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dealscope.session import checkpoint_root
+
 
 def global_position(df: DataFrame, *order: Column, name: str = "position") -> DataFrame:
     """Add ``name``: 1-based position in the total order ``order`` (give unique tie-breakers)."""
+    checkpoint_root(df.sparkSession)
     sorted_rows = (df.orderBy(*order)
                    .withColumn("_part", F.spark_partition_id())
                    .withColumn("_index", F.monotonically_increasing_id())

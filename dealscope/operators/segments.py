@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from dealscope.functions.numeric import round_even
 from dealscope.operators.ranking import global_position
+from dealscope.session import checkpoint_root
 
 FEATURES = ["Total_Revenue", "Total_Seats", "Avg_Usage_Hours", "Deal_Count"]
 Z_COLUMNS = {"Total_Revenue": "z_revenue", "Total_Seats": "z_seats", "Avg_Usage_Hours": "z_usage",
@@ -104,6 +105,7 @@ def kmeans_customer_clusters(scaled: DataFrame, k: int = NUM_CLUSTERS, restarts:
     """
     cols = list(Z_COLUMNS.values())
     # Cut the lineage once: every fit and refinement step rereads these points.
+    checkpoint_root(scaled.sparkSession)
     scaled = scaled.checkpoint(eager=True)
     points = VectorAssembler(inputCols=cols, outputCol="features").transform(scaled).cache()
     try:

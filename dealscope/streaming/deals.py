@@ -109,21 +109,31 @@ def _committed_epochs(spark: SparkSession, table_dir: str) -> list[int]:
 
 
 def _deltas(old: DataFrame | None, new_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(next deals state, signed changes) after upserting ``new_rows`` into ``old``."""
+    """(next deals state, signed changes) after upserting ``new_rows`` into ``old``.
+
+    Only keys the batch touches are re-contested: the state is split by a
+    semi and an anti join against the batch's keys (small batches are
+    broadcast by adaptive execution), so the aggregation and the change
+    detection grow with the batch, not with the state.
+    """
     if old is None:
-        changes = new_rows.withColumn("_sign", F.lit(1))
-        return new_rows, changes
-    both = old.withColumn("_new", F.lit(False)).unionByName(new_rows.withColumn("_new", F.lit(True)))
-    best = both.groupBy("_key").agg(F.max_by(F.col("row_seq"), _rank_key()).alias("_win"))
-    ranked = both.join(best, "_key")
-    state = ranked.where(F.col("row_seq") == F.col("_win")).dropDuplicates(["_key"]).drop("_win", "_new")
-    old_keys = old.select("_key", F.col("row_seq").alias("_old_seq"))
-    moved = best.join(old_keys, "_key", "left").where(
+        return new_rows, new_rows.withColumn("_sign", F.lit(1))
+    keys = new_rows.select("_key")
+    old_hit = old.join(keys, "_key", "left_semi")
+    old_rest = old.join(keys, "_key", "left_anti")
+    contest = old_hit.unionByName(new_rows)
+    best = contest.groupBy("_key").agg(F.max_by(F.col("row_seq"), _rank_key()).alias("_win"))
+    winners = (contest.join(best, "_key").where(F.col("row_seq") == F.col("_win"))
+               .dropDuplicates(["_key"]).drop("_win"))
+    state = old_rest.unionByName(winners)
+    old_seq = old_hit.select("_key", F.col("row_seq").alias("_old_seq"))
+    moved = best.join(old_seq, "_key", "left").where(
         F.col("_old_seq").isNull() | (F.col("_old_seq") != F.col("_win")))
     inserted = (new_rows.join(moved.select("_key", F.col("_win").alias("row_seq")), ["_key", "row_seq"])
-                .withColumn("_sign", F.lit(1)))
-    retracted = (old.join(moved.where(F.col("_old_seq").isNotNull()).select("_key", F.col("_old_seq").alias("row_seq")),
-                          ["_key", "row_seq"]).withColumn("_sign", F.lit(-1)))
+                .dropDuplicates(["_key"]).withColumn("_sign", F.lit(1)))
+    retracted = (old_hit.join(moved.where(F.col("_old_seq").isNotNull())
+                              .select("_key", F.col("_old_seq").alias("row_seq")), ["_key", "row_seq"])
+                 .withColumn("_sign", F.lit(-1)))
     return state, inserted.unionByName(retracted)
 
 
