@@ -134,7 +134,7 @@ MAX_COLUMNS = 5
 
 def run_query(spark: SparkSession, deals: DataFrame, query: str | Callable[[DataFrame], DataFrame],
               max_rows: int = MAX_ROWS, max_cols: int = MAX_COLUMNS, places: int = 2) -> DataFrame:
-    """Run a caller's question on the deals under the answer contract.
+    """Run a caller's question on the deals under the answer limits.
 
     ``query`` is Spark SQL that reads the deals as ``{deals}``, or a function
     from the deals DataFrame to a DataFrame. The answer keeps at most
