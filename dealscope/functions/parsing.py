@@ -61,8 +61,9 @@ def timestamp_from_canonical(text: Column) -> Column:
     """timestamp_ntz from 'yyyy-MM-dd HH:mm:ss' text; null when the date or time is invalid."""
     def field(pos: int, length: int) -> Column:
         return F.substring(text, pos, length).cast("int")
-    return F.try_make_timestamp_ntz(field(1, 4), field(6, 2), field(9, 2), field(12, 2),
-                                    field(15, 2), field(18, 2)).cast("timestamp_ntz")
+    # Calendar years start at 1; year 0000 is not a date.
+    return F.when(field(1, 4) >= 1, F.try_make_timestamp_ntz(
+        field(1, 4), field(6, 2), field(9, 2), field(12, 2), field(15, 2), field(18, 2))).cast("timestamp_ntz")
 
 
 def parse_booking_date(col: Column | str) -> Column:
