@@ -20,6 +20,7 @@ from dealscope.functions.parsing import (canonical_date_text, date_text, money_f
                                         parse_booking_date, parse_money, parse_money_text,
                                         timestamp_from_canonical)
 from dealscope.functions.text import MISSING_TOKENS, null_missing_tokens
+from dealscope.operators.joins import broadcast_if_small
 from dealscope.operators.uploads import file_catalog
 
 # The cleaned deal columns, in output order, with their types.
@@ -62,17 +63,19 @@ def landed_rows(files: DataFrame, sheets: DataFrame, rows: DataFrame,
     Adds file_id, the file's upload time, ``_colmask`` (which business columns
     the file carries) and the dedup key ``_dkey`` (Deal_ID with missing tokens
     as null). Rows of rejected files and of files that fail to clean are left
-    out. Replayed copies are dropped by one shuffle on ``row_seq``; the result
-    stays hash partitioned and sorted by ``row_seq``, which the later joins on
-    ``row_seq`` reuse without another shuffle of the wide rows.
+    out, and replayed copies are dropped.
     """
     catalog = file_catalog(files, sheets) if catalog is None else catalog
     catalog = (catalog.where(F.col("error").isNull())
                .select("file_id", "uploaded_at", column_mask(F.col("column_names")).alias("_colmask")))
-    sheet_file = sheets.select("sheet_id", "file_id")
+    # One row of file attributes per sheet (a join of the two catalogs), so
+    # the deal rows are joined once. Replayed copies are dropped first, after
+    # a hash shuffle on the unique row_seq (even, with no hot key); the sheet
+    # join is then a broadcast when the sheet table is small (checked by a
+    # count), or a sort-merge join whose hot sheets adaptive execution splits.
+    per_sheet = broadcast_if_small(sheets.select("sheet_id", "file_id").join(catalog, "file_id"))
     return (rows.repartition("row_seq").dropDuplicates(["row_seq"])
-            .join(sheet_file, "sheet_id")
-            .join(catalog, "file_id")
+            .join(per_sheet, "sheet_id")
             .withColumn("_dkey", null_missing_tokens(F.col("Deal_ID"))))
 
 

@@ -27,9 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dealscope.functions.numeric import month_start
-from dealscope.functions.text import null_missing_tokens
-from dealscope.operators.cleaning import DEAL_COLUMNS, DEALS_COLUMNS, _has, clean_columns, column_mask
-from dealscope.operators.uploads import file_catalog
+from dealscope.operators.cleaning import DEAL_COLUMNS, DEALS_COLUMNS, _has, clean_columns, landed_rows
 from dealscope.session import new_run_dir, tune_for_jobs
 
 TABLES = ("deals", "months", "funnel", "customers")
@@ -50,16 +48,11 @@ def _rank_key() -> Column:
 
 def candidates(files: DataFrame, sheets: DataFrame, batch: DataFrame) -> DataFrame:
     """Cleaned rows of one batch, reduced to the best row per merge key."""
-    catalog = (file_catalog(files, sheets).where(F.col("error").isNull())
-               .select("file_id", "uploaded_at", column_mask(F.col("column_names")).alias("_colmask")))
-    landed = (batch.join(sheets.select("sheet_id", "file_id"), "sheet_id").join(catalog, "file_id")
-              .withColumn("_dkey", null_missing_tokens(F.col("Deal_ID"))))
-    keyed = landed.withColumn("_key", _merge_key())
+    keyed = landed_rows(files, sheets, batch).withColumn("_key", _merge_key())
     best = (keyed.groupBy("_key").agg(F.max_by(F.col("row_seq"), _rank_key()).alias("row_seq"))
-            .select("row_seq", F.lit(True).alias("_best")))
-    winners = keyed.join(best, "row_seq").dropDuplicates(["row_seq"])
-    cleaned = clean_columns(winners.drop("_best"))
-    return cleaned.join(winners.select("row_seq", "_key"), "row_seq").drop("_blanks")
+            .select("row_seq"))
+    winners = keyed.join(best, "row_seq", "left_semi")
+    return clean_columns(winners, keep=("_key",)).drop("_blanks")
 
 
 @dataclass(frozen=True)
