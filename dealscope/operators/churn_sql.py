@@ -1,6 +1,6 @@
 """DuckDB statements for the churn risk lists and playbook, one per query, named for what it computes."""
 
-from dealscope.operators.deals_sql import FLAGGED_WON_FROM_SQL, with_pipeline
+from dealscope.operators.deals_sql import FLAGGED_WON_FROM_SQL, with_pipeline, with_steps
 
 URGENT_ACCOUNTS_SQL = with_pipeline(f"""
 SELECT CAST(row_number() OVER (ORDER BY Deal_Value_USD DESC NULLS LAST, row_seq) AS BIGINT) AS position,
@@ -21,3 +21,16 @@ FROM (VALUES ('High', 'High Risk', 'Will likely leave within 90 days', 'Call imm
      AS p(Churn_Risk, label, timeline, action)
 LEFT JOIN (SELECT Churn_Risk, count(*) AS deals, sum(Deal_Value_USD) AS revenue FROM deals
            WHERE Deal_Stage = 'Closed Won' GROUP BY Churn_Risk) c ON c.Churn_Risk = p.Churn_Risk""")
+
+_CATEGORIES = ("Product", "License_Type", "Region", "Customer_Segment", "Industry")
+_INDEX_STEPS = ",\n".join(
+    f"idx_{c} AS (SELECT v, CAST(row_number() OVER (ORDER BY v) - 1 AS DOUBLE) AS i "
+    f"FROM (SELECT DISTINCT coalesce({c}, 'None') AS v FROM won))" for c in _CATEGORIES)
+
+CHURN_TRAINING_SET_SQL = with_steps(
+    "won AS (SELECT * FROM deals WHERE Deal_Stage = 'Closed Won'),\n" + _INDEX_STEPS,
+    "SELECT w.row_seq, " + ", ".join(f"idx_{c}.i AS {c}" for c in _CATEGORIES) + """,
+       CAST(coalesce(w.Deal_Value_USD, 0) AS DOUBLE) AS Deal_Value_USD, CAST(coalesce(w.Seats, 0) AS DOUBLE) AS Seats,
+       CAST(coalesce(w.Usage_Hours_Per_Month, 0) AS DOUBLE) AS Usage_Hours_Per_Month,
+       CASE WHEN w.Churn_Risk = 'High' THEN 1.0 ELSE 0.0 END AS label
+FROM won w """ + " ".join(f"JOIN idx_{c} ON idx_{c}.v = coalesce(w.{c}, 'None')" for c in _CATEGORIES))

@@ -53,4 +53,4 @@ def test_query_matches_sql(spark, landing, name):
 
 
 def test_statements_found():
-    assert len(STATEMENTS) >= 58
+    assert len(STATEMENTS) >= 59
