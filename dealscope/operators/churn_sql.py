@@ -32,5 +32,5 @@ CHURN_TRAINING_SET_SQL = with_steps(
     "SELECT w.row_seq, " + ", ".join(f"idx_{c}.i AS {c}" for c in _CATEGORIES) + """,
        CAST(coalesce(w.Deal_Value_USD, 0) AS DOUBLE) AS Deal_Value_USD, CAST(coalesce(w.Seats, 0) AS DOUBLE) AS Seats,
        CAST(coalesce(w.Usage_Hours_Per_Month, 0) AS DOUBLE) AS Usage_Hours_Per_Month,
-       CASE WHEN w.Churn_Risk = 'High' THEN 1.0 ELSE 0.0 END AS label
+       CAST(CASE WHEN w.Churn_Risk = 'High' THEN 1 ELSE 0 END AS DOUBLE) AS label
 FROM won w """ + " ".join(f"JOIN idx_{c} ON idx_{c}.v = coalesce(w.{c}, 'None')" for c in _CATEGORIES))

@@ -203,7 +203,8 @@ segmented AS (SELECT c.*, n.Segment FROM clustered c JOIN names n ON n._cluster
 """
 
 FILTER_OPTIONS_SELECT_SQL = """
-SELECT dimension, value, CAST(row_number() OVER (PARTITION BY dimension ORDER BY num NULLS LAST, value) AS BIGINT)
+SELECT dimension, value,
+       CAST(row_number() OVER (PARTITION BY dimension ORDER BY num NULLS LAST, value) AS BIGINT) AS position
 FROM (SELECT DISTINCT 'Fiscal_Year' AS dimension, CAST(Fiscal_Year AS VARCHAR) AS value, Fiscal_Year AS num
       FROM deals WHERE Fiscal_Year IS NOT NULL
       UNION SELECT DISTINCT 'Region', Region, NULL FROM deals WHERE Region IS NOT NULL
