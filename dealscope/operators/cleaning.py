@@ -42,7 +42,7 @@ BUSINESS_COLUMNS = [name for name, _ in DEAL_COLUMNS]
 DEALS_COLUMNS = ["file_id", "row_seq"] + BUSINESS_COLUMNS
 
 
-def _has(column: str) -> Column:
+def file_has(column: str) -> Column:
     """Whether the row's file carries ``column`` (bit i of ``_colmask`` for DEAL_COLUMNS[i])."""
     bit = 1 << BUSINESS_COLUMNS.index(column)
     return (F.col("_colmask").bitwiseAND(F.lit(bit)) != 0)
@@ -86,7 +86,7 @@ def first_rows(landed: DataFrame, with_digest: bool = False) -> DataFrame:
     one group. One row per group: file_id, _dkey, kept_row_seq and, when asked,
     _kept_hash (a digest of the kept row's business values as landed).
     """
-    grouped = landed.where(_has("Deal_ID")).groupBy("file_id", "_dkey")
+    grouped = landed.where(file_has("Deal_ID")).groupBy("file_id", "_dkey")
     if not with_digest:
         return grouped.agg(F.min("row_seq").alias("kept_row_seq"))
     digest = F.col("_digest") if "_digest" in landed.columns else _landed_digest()
@@ -111,7 +111,7 @@ def mark_kept(landed: DataFrame) -> DataFrame:
     firsts = first_rows(landed).select(F.col("kept_row_seq").alias("row_seq"),
                                        F.lit(True).alias("_first"))
     return (landed.join(firsts, "row_seq", "left")
-            .withColumn("_kept", ~_has("Deal_ID") | F.col("_first").isNotNull())
+            .withColumn("_kept", ~file_has("Deal_ID") | F.col("_first").isNotNull())
             .drop("_first"))
 
 
@@ -127,7 +127,7 @@ def dedup_report(landed: DataFrame) -> DataFrame:
     # Missing Deal_IDs form one group, so the key match is null-safe.
     joined = landed.join(firsts, (F.col("file_id") == F.col("_f_file"))
                          & F.col("_dkey").eqNullSafe(F.col("_f_dkey")), "left")
-    has_id = _has("Deal_ID")
+    has_id = file_has("Deal_ID")
     kept_seq = F.when(has_id, F.col("kept_row_seq")).otherwise(F.col("row_seq"))
     return joined.select(
         "file_id", "row_seq", "Deal_ID",
@@ -180,7 +180,7 @@ def clean_columns(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     carries the ``keep`` columns through unchanged.
     """
     parsed = parse_landed(df)
-    flags = parsed.select("*", *[_has(name).alias(f"_has_{i}") for i, (name, _) in enumerate(DEAL_COLUMNS)])
+    flags = parsed.select("*", *[file_has(name).alias(f"_has_{i}") for i, (name, _) in enumerate(DEAL_COLUMNS)])
     values, blanks = [], []
     for i, (name, dtype) in enumerate(DEAL_COLUMNS):
         has = F.col(f"_has_{i}")

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dealscope.functions.numeric import month_start
-from dealscope.operators.cleaning import DEAL_COLUMNS, DEALS_COLUMNS, _has, clean_columns, landed_rows
+from dealscope.operators.cleaning import DEAL_COLUMNS, DEALS_COLUMNS, clean_columns, file_has, landed_rows
 from dealscope.session import new_run_dir, tune_for_jobs
 
 TABLES = ("deals", "months", "funnel", "customers")
@@ -35,7 +35,7 @@ TABLES = ("deals", "months", "funnel", "customers")
 
 def _merge_key() -> Column:
     dkey = F.col("_dkey")
-    return (F.when(~_has("Deal_ID"), F.concat(F.lit("R:"), F.col("row_seq").cast("string")))
+    return (F.when(~file_has("Deal_ID"), F.concat(F.lit("R:"), F.col("row_seq").cast("string")))
             .when(dkey.isNull(), F.concat(F.lit("N:"), F.col("file_id").cast("string")))
             .when(dkey == "Unknown", F.concat(F.lit("U:"), F.col("file_id").cast("string")))
             .otherwise(F.concat(F.lit("D:"), dkey)))
