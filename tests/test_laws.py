@@ -62,3 +62,28 @@ def test_python_runs_only_where_needed(spark, small_dir):
 def test_filters_reach_the_scan(spark, small_dir):
     plan = _plan(sales_jobs.filter_deals(spark, small_dir))
     assert "PushedFilters: [In(Fiscal_Year" in plan or "In(Fiscal_Year" in plan
+
+
+def test_merge_in_batches_equals_merge_at_once(spark, small_dir):
+    from dealscope.operators import cleaning, publish
+    from dealscope.sources.landing import Landing
+    land = Landing.load(spark, small_dir)
+    cleaned = cleaning.clean_uploads(land.files, land.sheets, land.rows, keep_internal=True)
+    order = [r.file_id for r in land.files.orderBy("uploaded_at", "file_id").collect()]
+    first, second = order[: len(order) // 2], order[len(order) // 2:]
+    merged_first = publish.merge_cleaned(cleaned.where(F.col("file_id").isin(first)))
+    with_time = merged_first.join(land.files.select("file_id", "uploaded_at"), "file_id")
+    again = publish.merge_cleaned(with_time.unionByName(cleaned.where(F.col("file_id").isin(second))
+                                                        .select(*with_time.columns)))
+    assert same_rows(again.collect(), publish.merge_cleaned(cleaned).collect())
+
+
+def test_run_query_limits_rows_columns_and_places(spark, small_dir):
+    from dealscope.operators.questions import run_query
+    deals = published_deals(spark, small_dir)
+    out = run_query(spark, deals, "SELECT Customer_Name, Region, Product, License_Type, Industry, Seats, "
+                                  "Usage_Hours_Per_Month / 3 AS u FROM {deals}")
+    assert out.columns == ["Customer_Name", "Region", "Product", "License_Type", "Industry"]
+    assert out.count() == 10
+    wide = run_query(spark, deals, lambda d: d.select((F.col("Usage_Hours_Per_Month") / 3).alias("u")))
+    assert all(round(r.u, 2) == r.u for r in wide.collect())
