@@ -31,3 +31,16 @@ def as_double_or_nan_null(col: Column | str) -> Column:
     """A double with NaN treated as missing."""
     c = F.col(col) if isinstance(col, str) else col
     return F.when(~F.isnan(c), c)
+
+
+def exact_mean(col: Column | str, scale: int = 10) -> Column:
+    """Mean of non-null values, independent of summation order.
+
+    Values are summed exactly as decimals, and the exact sum is divided as a
+    double by the count, so the result does not depend on partitioning.
+    Null when there are no values.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    total = F.sum(c.cast(f"decimal(38,{scale})")).cast("double")
+    count = F.count(c)
+    return F.when(count > 0, total / count.cast("double"))

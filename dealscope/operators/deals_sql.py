@@ -167,7 +167,8 @@ CUSTOMER_FEATURES_SELECT_SQL = """
 SELECT Customer_Name, CAST(sum(Deal_Value_USD) AS DECIMAL(28,2)) AS Total_Revenue,
        CAST(count(Deal_ID) AS BIGINT) AS Deal_Count,
        CAST(coalesce(sum(Seats), 0) AS BIGINT) AS Total_Seats,
-       avg(Usage_Hours_Per_Month) AS Avg_Usage_Hours
+       CAST(sum(CAST(Usage_Hours_Per_Month AS DECIMAL(38,10))) AS DOUBLE) / count(Usage_Hours_Per_Month)
+         AS Avg_Usage_Hours
 FROM deals WHERE Customer_Name IS NOT NULL GROUP BY Customer_Name"""
 RULE_CLUSTER_SQL = ("CAST(2 * CAST(Total_Revenue >= 500000 AS INT) + CAST(coalesce(Avg_Usage_Hours, 0) >= 150 AS INT) AS INT)")
 
@@ -183,8 +184,8 @@ SEGMENT_STEPS_SQL = f"""
 customers AS ({CUSTOMER_FEATURES_SELECT_SQL}),
 clustered AS (SELECT *, {RULE_CLUSTER_SQL} AS _cluster FROM customers),
 profile AS (
-  SELECT _cluster, round_even(CAST(sum(coalesce(Total_Revenue, 0)) AS DOUBLE) / count(*), 1) AS Total_Revenue,
-         round_even(sum(coalesce(Avg_Usage_Hours, 0)) / count(*), 1) AS Avg_Usage_Hours
+  SELECT _cluster, round_even(CAST(sum(CAST(CAST(coalesce(Total_Revenue, 0) AS DOUBLE) AS DECIMAL(38,10))) AS DOUBLE) / count(CAST(coalesce(Total_Revenue, 0) AS DOUBLE)), 1) AS Total_Revenue,
+         round_even(CAST(sum(CAST(coalesce(Avg_Usage_Hours, 0) AS DECIMAL(38,10))) AS DOUBLE) / count(coalesce(Avg_Usage_Hours, 0)), 1) AS Avg_Usage_Hours
   FROM clustered GROUP BY _cluster),
 small AS (SELECT _cluster FROM profile ORDER BY Total_Revenue, _cluster LIMIT 1),
 rest AS (SELECT * FROM profile WHERE _cluster NOT IN (SELECT _cluster FROM small)),

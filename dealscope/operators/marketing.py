@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dealscope.functions.numeric import guarded_ratio, month_start, ratio, round_even
+from dealscope.functions.numeric import exact_mean, guarded_ratio, month_start, ratio, round_even
 from dealscope.operators.sales import filter_in_lists, number_rows
 
 
@@ -126,8 +126,8 @@ def web_traffic_trend(deals: DataFrame) -> DataFrame:
 def email_engagement(deals: DataFrame) -> DataFrame:
     """Unweighted mean open and click rates (2 places) and total leads per campaign source."""
     grouped = (deals.where(F.col("Campaign_Source").isNotNull()).groupBy("Campaign_Source")
-               .agg(round_even(F.avg("Email_Open_Rate"), 2).alias("Avg_Open_Rate"),
-                    round_even(F.avg("Email_Click_Rate"), 2).alias("Avg_Click_Rate"),
+               .agg(round_even(exact_mean("Email_Open_Rate"), 2).alias("Avg_Open_Rate"),
+                    round_even(exact_mean("Email_Click_Rate"), 2).alias("Avg_Click_Rate"),
                     _sum0("Leads_Generated", "bigint").alias("Total_Leads")))
     return number_rows(grouped, F.col("Avg_Open_Rate").desc_nulls_last(), F.col("Campaign_Source").asc())
 

@@ -40,8 +40,8 @@ FROM deals WHERE Booking_Date IS NOT NULL GROUP BY 1""")
 
 EMAIL_ENGAGEMENT_SQL = with_pipeline("""
 SELECT *, CAST(row_number() OVER (ORDER BY Avg_Open_Rate DESC NULLS LAST, Campaign_Source) AS BIGINT) AS position
-FROM (SELECT Campaign_Source, round_even(avg(Email_Open_Rate), 2) AS Avg_Open_Rate,
-             round_even(avg(Email_Click_Rate), 2) AS Avg_Click_Rate,
+FROM (SELECT Campaign_Source, round_even(CAST(sum(CAST(Email_Open_Rate AS DECIMAL(38,10))) AS DOUBLE) / count(Email_Open_Rate), 2) AS Avg_Open_Rate,
+             round_even(CAST(sum(CAST(Email_Click_Rate AS DECIMAL(38,10))) AS DOUBLE) / count(Email_Click_Rate), 2) AS Avg_Click_Rate,
              CAST(coalesce(sum(Leads_Generated), 0) AS BIGINT) AS Total_Leads
       FROM deals WHERE Campaign_Source IS NOT NULL GROUP BY Campaign_Source)""")
 

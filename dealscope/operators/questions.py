@@ -91,7 +91,10 @@ def license_trend(deals: DataFrame, types: Sequence[str] = ("Subscription", "Per
 def underperforming_regions(deals: DataFrame) -> DataFrame:
     """Regions with revenue below the plain mean of regional revenues, biggest gap first."""
     regions = revenue_by_region(deals).select("Region", "revenue")
-    with_mean = regions.withColumn("mean_revenue", F.avg(F.col("revenue").cast("double")).over(Window.partitionBy()))
+    everywhere = Window.partitionBy()
+    # Exact decimal total divided as a double: the mean does not depend on row order.
+    mean = F.sum("revenue").over(everywhere).cast("double") / F.count(F.lit(1)).over(everywhere).cast("double")
+    with_mean = regions.withColumn("mean_revenue", mean)
     below = (with_mean.where(F.col("revenue").cast("double") < F.col("mean_revenue"))
              .withColumn("gap", F.col("mean_revenue") - F.col("revenue").cast("double")))
     return number_rows(below, F.col("gap").desc(), F.col("Region").asc())

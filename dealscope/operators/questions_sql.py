@@ -31,7 +31,7 @@ FROM deals WHERE Fiscal_Year IS NOT NULL AND Quarter IS NOT NULL
 UNDERPERFORMING_REGIONS_SQL = with_pipeline("""
 SELECT Region, revenue, mean_revenue, mean_revenue - CAST(revenue AS DOUBLE) AS gap,
        CAST(row_number() OVER (ORDER BY mean_revenue - CAST(revenue AS DOUBLE) DESC, Region) AS BIGINT) AS position
-FROM (SELECT Region, revenue, avg(CAST(revenue AS DOUBLE)) OVER () AS mean_revenue
+FROM (SELECT Region, revenue, CAST(sum(revenue) OVER () AS DOUBLE) / count(*) OVER () AS mean_revenue
       FROM (SELECT Region, CAST(coalesce(sum(Deal_Value_USD), 0) AS DECIMAL(28,2)) AS revenue FROM deals
             WHERE Region IS NOT NULL GROUP BY Region))
 WHERE CAST(revenue AS DOUBLE) < mean_revenue""")

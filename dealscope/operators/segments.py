@@ -14,7 +14,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dealscope.functions.numeric import round_even
+from dealscope.functions.numeric import exact_mean, round_even
 from dealscope.operators.ranking import global_position
 from dealscope.session import checkpoint_root
 
@@ -50,7 +50,7 @@ def customer_features(deals: DataFrame) -> DataFrame:
             .agg(F.sum("Deal_Value_USD").cast("decimal(28,2)").alias("Total_Revenue"),
                  F.count("Deal_ID").alias("Deal_Count"),
                  F.coalesce(F.sum("Seats"), F.lit(0)).cast("bigint").alias("Total_Seats"),
-                 F.avg("Usage_Hours_Per_Month").alias("Avg_Usage_Hours")))
+                 exact_mean("Usage_Hours_Per_Month").alias("Avg_Usage_Hours")))
 
 
 def _filled(name: str) -> Column:
@@ -141,9 +141,8 @@ def cluster_rule(customers: DataFrame) -> Column:
 
 
 def _mean(name: str) -> Column:
-    """Mean with nulls as 0, summed exactly and divided as double."""
-    total = F.sum(F.coalesce(F.col(name), F.lit(0)))
-    return total.cast("double") / F.count(F.lit(1)).cast("double")
+    """Mean with nulls as 0, independent of summation order (see ``exact_mean``)."""
+    return exact_mean(F.coalesce(F.col(name).cast("double"), F.lit(0.0)))
 
 
 def cluster_profile(clustered: DataFrame, cluster_col: str = "_cluster") -> DataFrame:

@@ -5,10 +5,10 @@ from dealscope.operators.deals_sql import CUSTOMER_FEATURES_SELECT_SQL, RULE_CLU
 CUSTOMER_FEATURES_SQL = with_pipeline(CUSTOMER_FEATURES_SELECT_SQL)
 
 CLUSTER_PROFILE_SQL = with_pipeline(f"""
-SELECT _cluster, round_even(CAST(sum(coalesce(Total_Revenue, 0)) AS DOUBLE) / count(*), 1) AS Total_Revenue,
-       round_even(CAST(sum(coalesce(Total_Seats, 0)) AS DOUBLE) / count(*), 1) AS Total_Seats,
-       round_even(sum(coalesce(Avg_Usage_Hours, 0)) / count(*), 1) AS Avg_Usage_Hours,
-       round_even(CAST(sum(coalesce(Deal_Count, 0)) AS DOUBLE) / count(*), 1) AS Deal_Count,
+SELECT _cluster, round_even(CAST(sum(CAST(CAST(coalesce(Total_Revenue, 0) AS DOUBLE) AS DECIMAL(38,10))) AS DOUBLE) / count(CAST(coalesce(Total_Revenue, 0) AS DOUBLE)), 1) AS Total_Revenue,
+       round_even(CAST(sum(CAST(CAST(coalesce(Total_Seats, 0) AS DOUBLE) AS DECIMAL(38,10))) AS DOUBLE) / count(CAST(coalesce(Total_Seats, 0) AS DOUBLE)), 1) AS Total_Seats,
+       round_even(CAST(sum(CAST(coalesce(Avg_Usage_Hours, 0) AS DECIMAL(38,10))) AS DOUBLE) / count(coalesce(Avg_Usage_Hours, 0)), 1) AS Avg_Usage_Hours,
+       round_even(CAST(sum(CAST(CAST(coalesce(Deal_Count, 0) AS DOUBLE) AS DECIMAL(38,10))) AS DOUBLE) / count(CAST(coalesce(Deal_Count, 0) AS DOUBLE)), 1) AS Deal_Count,
        CAST(count(*) AS BIGINT) AS Customer_Count
 FROM (SELECT *, {RULE_CLUSTER_SQL} AS _cluster FROM ({CUSTOMER_FEATURES_SELECT_SQL})) GROUP BY _cluster""")
 
@@ -35,10 +35,10 @@ SELECT Segment, CAST(sum(Total_Revenue) AS DECIMAL(28,2)) AS Total_Revenue, CAST
 FROM segmented GROUP BY Segment""")
 
 SEGMENT_SUMMARY_SQL = with_steps(SEGMENT_STEPS_SQL, """
-SELECT s.Segment, round_even(CAST(sum(coalesce(Total_Revenue, 0)) AS DOUBLE) / count(*), 1) AS Total_Revenue,
-       round_even(CAST(sum(coalesce(Total_Seats, 0)) AS DOUBLE) / count(*), 1) AS Total_Seats,
-       round_even(sum(coalesce(Avg_Usage_Hours, 0)) / count(*), 1) AS Avg_Usage_Hours,
-       round_even(CAST(sum(coalesce(Deal_Count, 0)) AS DOUBLE) / count(*), 1) AS Deal_Count,
+SELECT s.Segment, round_even(CAST(sum(CAST(CAST(coalesce(Total_Revenue, 0) AS DOUBLE) AS DECIMAL(38,10))) AS DOUBLE) / count(CAST(coalesce(Total_Revenue, 0) AS DOUBLE)), 1) AS Total_Revenue,
+       round_even(CAST(sum(CAST(CAST(coalesce(Total_Seats, 0) AS DOUBLE) AS DECIMAL(38,10))) AS DOUBLE) / count(CAST(coalesce(Total_Seats, 0) AS DOUBLE)), 1) AS Total_Seats,
+       round_even(CAST(sum(CAST(coalesce(Avg_Usage_Hours, 0) AS DECIMAL(38,10))) AS DOUBLE) / count(coalesce(Avg_Usage_Hours, 0)), 1) AS Avg_Usage_Hours,
+       round_even(CAST(sum(CAST(CAST(coalesce(Deal_Count, 0) AS DOUBLE) AS DECIMAL(38,10))) AS DOUBLE) / count(CAST(coalesce(Deal_Count, 0) AS DOUBLE)), 1) AS Deal_Count,
        CAST(count(*) AS BIGINT) AS Customer_Count, CAST(p.position AS BIGINT) AS position, p.Description, p.Action
 FROM segmented s JOIN (VALUES
   ('Champions', 1, 'High value, high engagement — protect and reward',

@@ -164,14 +164,16 @@ def _apply_customers(old: DataFrame | None, changes: DataFrame) -> DataFrame:
                   F.sum(F.when(F.col("Deal_Value_USD").isNotNull(), F.col("_sign")).otherwise(0)).alias("rev_n"),
                   F.sum(F.when(F.col("Deal_ID").isNotNull(), F.col("_sign")).otherwise(0)).alias("deal_n"),
                   F.sum(F.coalesce(_signed("Seats"), F.lit(0))).alias("seats"),
-                  F.sum(F.when(usage.isNotNull(), usage * F.col("_sign")).otherwise(0.0)).alias("usage_sum"),
+                  F.sum(F.when(usage.isNotNull(), usage.cast("decimal(38,10)") * F.col("_sign"))
+                        .otherwise(F.lit(0).cast("decimal(38,10)"))).alias("usage_sum"),
                   F.sum(F.when(usage.isNotNull(), F.col("_sign")).otherwise(0)).alias("usage_n"),
                   F.sum("_sign").alias("rows")))
     merged = delta if old is None else old.unionByName(delta)
     return (merged.groupBy("Customer_Name")
             .agg(F.sum("rev_sum").cast("decimal(28,2)").alias("rev_sum"), F.sum("rev_n").cast("bigint").alias("rev_n"),
                  F.sum("deal_n").cast("bigint").alias("deal_n"), F.sum("seats").cast("bigint").alias("seats"),
-                 F.sum("usage_sum").alias("usage_sum"), F.sum("usage_n").cast("bigint").alias("usage_n"),
+                 F.sum("usage_sum").cast("decimal(38,10)").alias("usage_sum"),
+                 F.sum("usage_n").cast("bigint").alias("usage_n"),
                  F.sum("rows").cast("bigint").alias("rows"))
             .where(F.col("rows") != 0))
 
@@ -280,5 +282,5 @@ def customer_features(spark: SparkSession, state: StreamState) -> DataFrame:
         "Customer_Name",
         F.when(F.col("rev_n") > 0, F.col("rev_sum")).cast("decimal(28,2)").alias("Total_Revenue"),
         F.col("deal_n").alias("Deal_Count"), F.col("seats").alias("Total_Seats"),
-        F.try_divide(F.col("usage_sum"), F.when(F.col("usage_n") > 0, F.col("usage_n").cast("double")))
+        F.try_divide(F.col("usage_sum").cast("double"), F.when(F.col("usage_n") > 0, F.col("usage_n").cast("double")))
          .alias("Avg_Usage_Hours"))
