@@ -97,3 +97,35 @@ def test_holdout_evaluation_bounds(spark, small_dir):
     positives = result.tp + result.fn
     majority = max(positives, result.test_rows - positives) / result.test_rows
     assert result.accuracy >= majority
+
+
+def _lloyd_inertia(points, seed, k=4, iterations=300):
+    """Inertia of one k-means++ run with Lloyd iterations (plain NumPy, for checking)."""
+    import numpy as np
+    rng = np.random.default_rng(seed)
+    centers = [points[rng.integers(len(points))]]
+    for _ in range(1, k):
+        d2 = np.min(((points[:, None, :] - np.array(centers)[None]) ** 2).sum(-1), axis=1)
+        centers.append(points[rng.choice(len(points), p=d2 / d2.sum())])
+    centers = np.array(centers)
+    for _ in range(iterations):
+        labels = ((points[:, None, :] - centers[None]) ** 2).sum(-1).argmin(1)
+        moved = np.array([points[labels == j].mean(0) if (labels == j).any() else centers[j] for j in range(k)])
+        if np.allclose(moved, centers):
+            break
+        centers = moved
+    labels = ((points[:, None, :] - centers[None]) ** 2).sum(-1).argmin(1)
+    return float(((points - centers[labels]) ** 2).sum())
+
+
+def test_kmeans_inertia_near_best_of_ten_restarts(spark, small_dir):
+    import numpy as np
+    z = segment_jobs.standardize_customers(spark, small_dir)
+    cols = list(segments.Z_COLUMNS.values())
+    clusters = segments.kmeans_customer_clusters(z)
+    rows = z.join(clusters, "Customer_Name").collect()
+    points = np.array([[r[c] for c in cols] for r in rows])
+    labels = np.array([r.cluster for r in rows])
+    ours = sum(float(((points[labels == j] - points[labels == j].mean(0)) ** 2).sum()) for j in set(labels))
+    best = min(_lloyd_inertia(points, seed) for seed in range(10))
+    assert ours <= 1.02 * best
