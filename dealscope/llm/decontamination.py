@@ -211,6 +211,22 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         digest, f"doc_id {kind}, n_words long, n_hit long, n_items long, items_sha256 string, contaminated boolean")
 
 
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, pass_bytes: int = PASS_BYTES) -> DataFrame:
+    """The rows of ``docs`` without any benchmark passage, all columns."""
+    text = docs.columns.index("text")
+    for items in _passes(benchmark, pass_bytes):
+        owners = docs.sparkSession.sparkContext.broadcast(windows(items))
+
+        def keep(batches, owners=owners):
+            tools = searchers(list(owners.value))
+            for batch in batches:
+                clean = [not spans for part in slices(batch.column(text)) for _, spans in _search_slice(part, tools, owners.value)]
+                yield batch.filter(pa.array(clean, pa.bool_()))
+
+        docs = docs.mapInArrow(keep, docs.schema)
+    return docs
+
+
 def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document stands in the benchmark."""
     return contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))

@@ -26,11 +26,11 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealscope.llm.components import components
 from dealscope.llm.encoding import slices
+from dealscope.llm.matching import connect
 from dealscope.llm.tables import read_table, written
 
 SHINGLE_WORDS = 4
@@ -121,46 +121,14 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
     return docs.select("doc_id", "text").mapInArrow(compute, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, print long")
 
 
-def _distance(a: str, b: str):
-    return F.bit_count(F.col(a).bitwiseXOR(F.col(b)))
-
-
-def _links(prints: DataFrame, max_bits: int) -> DataFrame:
-    """(node, component) of the distinct fingerprints in ``prints`` that have a partner."""
-    def spread(batches):
-        for batch in batches:
-            values = batch.column("print").to_numpy()
-            for at in range(0, len(values), 2048):
-                some = values[at:at + 2048]
-                rows, keys = match_keys(some.view(np.uint64))
-                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(some[rows])], ["key", "print"])
-
-    # Under each key every fingerprint is compared with the smallest one only,
-    # so the rows grow with the members of a group and not with its pairs.
-    first = F.first("print").over(Window.partitionBy("key").orderBy("print"))
-    shared = written(prints.mapInArrow(spread, "key long, print long").withColumn("least", first)
-                     .where("print <> least").withColumn("near", _distance("print", "least") <= max_bits), "simhash_keys")
-    stars = components(shared.where("near").select("print", "least"))
-
-    # Members that are still apart from their key's smallest fingerprint are
-    # compared with all others under that key. Those already connected to it
-    # need no further link.
-    apart = shared.where("not near").select("key", "print", "least")
-    of = stars.withColumnRenamed("component", "group")
-    placed = apart.join(of.withColumnRenamed("node", "print"), "print", "left") \
-        .withColumn("group", F.coalesce("group", "print")) \
-        .join(of.select(F.col("node").alias("least"), F.col("group").alias("least_group")), "least", "left") \
-        .where(F.col("group") != F.coalesce("least_group", "least")).select("key", "print", "group")
-    placed = written(placed, "simhash_apart")
-    members = shared.join(placed.select("key").distinct(), "key", "left_semi").select("key", F.col("print").alias("other"))
-    members = members.join(of.withColumnRenamed("node", "other"), "other", "left") \
-        .select("key", "other", F.coalesce("group", "other").alias("other_group"))
-    late = placed.join(members, "key").where((F.col("group") != F.col("other_group")) & (_distance("print", "other") <= max_bits)) \
-        .select("group", "other_group").distinct()
-    late = written(late, "simhash_late")
-    if late.isEmpty():
-        return stars
-    return components(stars.unionByName(late.toDF("node", "component")))
+def _spread(batches):
+    """(key, node) for all keys of the fingerprints in ``batches``."""
+    for batch in batches:
+        values = batch.column(0).to_numpy()
+        for at in range(0, len(values), 2048):
+            some = values[at:at + 2048]
+            rows, keys = match_keys(some.view(np.uint64))
+            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(some[rows])], ["key", "node"])
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
@@ -175,7 +143,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
         raise ValueError(f"max_bits must be from 0 to {MAX_BITS}")
     found = written(fingerprints(docs, shingle_words), "simhash_prints")
     distinct = found.groupBy("print").agg(F.min("doc_id").alias("least_id"))
-    groups = distinct.join(_links(distinct.select("print"), max_bits).withColumnRenamed("node", "print"), "print", "left") \
+    linked = connect(distinct.select("print").mapInArrow(_spread, "key long, node long"),
+                     lambda pairs: pairs.where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits))
+    groups = distinct.join(linked.withColumnRenamed("node", "print"), "print", "left") \
         .withColumn("component", F.coalesce("component", "print"))
     names = groups.groupBy("component").agg(F.min("least_id").alias("component_id"))
     named = groups.join(names, "component").select("print", "component_id")
@@ -185,3 +155,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its fingerprint and its group of near copies."""
     return near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """``docs`` with the document of the smallest doc_id from each group of near copies, all columns.
+
+    Rows that share an id stay or go together, and rows without an id stay.
+    """
+    found = near_duplicates(docs, shingle_words, max_bits).groupBy("doc_id").agg(F.max(F.col("doc_id") == F.col("component_id")).alias("stays"))
+    return docs.join(found.where("not stays").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)

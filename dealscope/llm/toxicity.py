@@ -137,38 +137,55 @@ def train(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) ->
     return {r.feature: r.weight / used for r in learned}
 
 
+def score_texts(texts: pa.Array, known: np.ndarray, weight: np.ndarray, bias: float) -> np.ndarray:
+    """Probability that each text is toxic; ``known`` are the model's features in ascending order."""
+    likely = np.zeros(1 << 16, bool)
+    likely[(known & np.uint64(65535)).astype(np.int64)] = True
+    sums, size = [np.zeros(0)], max(len(known), 1)
+    for part in slices(texts, SLICE_BYTES):
+        rows, found = features(part)
+        maybe = likely[(found & np.uint64(65535)).astype(np.int64)]
+        rows, found = rows[maybe], found[maybe]
+        at = np.minimum(np.searchsorted(known, found), size - 1)
+        hit = known[at] == found if len(found) else np.zeros(0, bool)
+        pairs = np.unique(rows[hit] * size + at[hit])
+        sums.append(np.bincount(pairs // size, weight[pairs % size], len(part)) if len(pairs) else np.zeros(len(part)))
+    return 1 / (1 + np.exp(-np.clip(bias + np.concatenate(sums), -30, 30)))
+
+
+def _table(model: dict[int, float]) -> tuple[np.ndarray, np.ndarray, float]:
+    known = sorted(k % (1 << 64) for k in model if k != BIAS)
+    signed = {k % (1 << 64): w for k, w in model.items()}
+    return np.array(known, np.uint64), np.array([signed[k] for k in known], float), model[BIAS]
+
+
 def score(docs: DataFrame, model: dict[int, float]) -> DataFrame:
     """(doc_id, score) for every row of ``docs``: the probability that its text is toxic.
 
-    A text without words, or null, gets the share of toxic documents.
+    A text without words, or null, has only the model's constant part.
     """
-    order = sorted(k for k in model if k != BIAS)
-    shared = docs.sparkSession.sparkContext.broadcast((np.array(order, np.int64).view(np.uint64), np.array([model[k] for k in order])))
-    bias = model[BIAS]
+    shared = docs.sparkSession.sparkContext.broadcast(_table(model))
 
     def apply(batches):
-        known, weight = shared.value
-        place = np.argsort(known)
-        known, weight = known[place], weight[place]
-        likely = np.zeros(1 << 16, bool)
-        likely[(known & np.uint64(65535)).astype(np.int64)] = True
         for batch in batches:
-            sums = [np.zeros(0)]
-            for part in slices(batch.column("text"), SLICE_BYTES):
-                rows, found = features(part)
-                maybe = likely[(found & np.uint64(65535)).astype(np.int64)]
-                rows, found = rows[maybe], found[maybe]
-                at = np.minimum(np.searchsorted(known, found), max(len(known) - 1, 0))
-                hit = known[at] == found if len(known) else np.zeros(0, bool)
-                pairs = np.unique(rows[hit] * len(known) + at[hit]) if hit.any() else np.zeros(0, np.int64)
-                size = max(len(known), 1)
-                sums.append(np.bincount(pairs // size, weight[pairs % size] if len(pairs) else None, len(part)))
-            value = 1 / (1 + np.exp(-np.clip(bias + np.concatenate(sums), -30, 30)))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(value, pa.float64())], ["doc_id", "score"])
+            value = pa.array(score_texts(batch.column("text"), *shared.value), pa.float64())
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), value], ["doc_id", "score"])
 
     return docs.select("doc_id", "text").mapInArrow(apply, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, score double")
 
 
+def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` that score below ``threshold``, all columns; ``labels`` teaches the model."""
+    shared = docs.sparkSession.sparkContext.broadcast(_table(train(docs, labels)))
+    text = docs.columns.index("text")
+
+    def keep(batches):
+        for batch in batches:
+            yield batch.filter(pa.array(score_texts(batch.column(text), *shared.value) < threshold, pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def held_out(column: str = "doc_id"):
     """Whether a row's label is kept from training: one fold of five, by checksum of the id."""
     return F.crc32(F.col(column).cast("string").cast("binary")) % FOLDS == 0
