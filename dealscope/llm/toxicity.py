@@ -41,8 +41,8 @@ def _powers(base: int, count: int) -> np.ndarray:
     return out[:count]
 
 
-def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """(row, 64-bit feature) for each word, pair of neighbours, and pair with one word between, repeats included."""
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """(row, 64-bit hash) of each lower-case word, in order."""
     raw, offsets = text_buffers(texts)
     codes = _WORD_BYTES[raw]
     inside = codes > 0
@@ -56,7 +56,12 @@ def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(codes * _powers(_BASE, len(raw)), dtype=np.uint64)])
     words = (sums[last] - sums[first]) * _powers(_INVERSE, len(raw) + 1)[first]
     words ^= words >> np.uint64(29)
-    row = np.searchsorted(offsets, first, "right") - 1
+    return np.searchsorted(offsets, first, "right") - 1, words
+
+
+def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """(row, 64-bit feature) for each word, pair of neighbours, and pair with one word between, repeats included."""
+    row, words = word_hashes(texts)
     rows, found = [row], [words]
     for gap, salt in ((1, 0xBF58476D1CE4E5B9), (2, 0x94D049BB133111EB)):
         same = row[gap:] == row[:-gap]
