@@ -1,7 +1,7 @@
 """The analysis agent re-aimed as a Spark job over stored questions.
 
-Each user question is routed by keywords to at most three analysis steps
-(the agent's plan). Each step is one query over the deals, run once for all
+Each user question is routed by keywords to the analysis steps it
+asks for (the agent's plan). Each step is one query over the deals, run once for all
 questions; its top rows are a small table, joined to the questions that
 planned it. The evaluator's judgement becomes "every step returned rows",
 and the report's metrics, findings and recommendations are built from the
@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from dealscope.functions.formatting import format_compact_currency
 from dealscope.operators import marketing, sales
 
-MAX_STEPS = 3
 TOP_ROWS = 10
 
 # Analysis steps: id, keywords that plan it (lower case), title, and the
@@ -46,15 +45,22 @@ STEPS = [
 DEFAULT_STEP = "product_revenue"
 
 
-def _top(df: DataFrame, step: str, label: Column, value: Column, is_money: bool = True) -> DataFrame:
-    """The step's top rows as (step, label, value, share, position, is_money); grouped rows only."""
+def _top(df: DataFrame, step: str, label: Column, value: Column, is_money: bool = True,
+         additive: bool = True) -> DataFrame:
+    """The step's top rows as (step, label, value, share, position, is_money); grouped rows only.
+
+    share is the part of the sum over all rows, null unless the values are ``additive``.
+    """
     rows = df.select(label.cast("string").alias("label"), value.cast("double").alias("value"))
-    total = F.sum(F.abs(F.col("value"))).over(Window.partitionBy())
-    ranked = rows.where(F.col("label").isNotNull()).select(
-        "label", "value", F.try_divide(F.col("value"), total).alias("share"),
-        F.row_number().over(Window.orderBy(F.col("value").desc_nulls_last(), F.col("label"))).alias("position"))
-    return ranked.where(F.col("position") <= TOP_ROWS).select(
-        F.lit(step).alias("step"), "label", "value", "share", F.col("position").cast("bigint"),
+    order = [F.col("value").desc_nulls_last(), F.col("label")]
+    # Only the few top rows are numbered by a window.
+    top = rows.where(F.col("label").isNotNull()).orderBy(*order).limit(TOP_ROWS) \
+        .withColumn("position", F.row_number().over(Window.orderBy(*order)))
+    if additive:
+        top = top.crossJoin(F.broadcast(rows.agg(F.sum(F.abs("value")).alias("total"))))
+    share = F.try_divide("value", "total") if additive else F.lit(None).cast("double")
+    return top.select(
+        F.lit(step).alias("step"), "label", "value", share.alias("share"), F.col("position").cast("bigint"),
         F.lit(is_money).alias("is_money"))
 
 
@@ -67,14 +73,14 @@ def step_results(deals: DataFrame) -> DataFrame:
              "top_customers", F.col("Customer_Name"), F.col("v")),
         _top(sales.revenue_by_product(deals), "product_revenue", F.col("Product"), F.col("revenue")),
         _top(sales.revenue_by_region(deals), "region_revenue", F.col("Region"), F.col("revenue")),
-        _top(marketing.channel_roi(deals), "channel_roi", F.col("Marketing_Channel"), F.col("ROI_Pct"), False),
-        _top(marketing.campaign_roi(deals), "campaign_roi", F.col("Campaign_Source"), F.col("ROI_Pct"), False),
+        _top(marketing.channel_roi(deals), "channel_roi", F.col("Marketing_Channel"), F.col("ROI_Pct"), False, False),
+        _top(marketing.campaign_roi(deals), "campaign_roi", F.col("Campaign_Source"), F.col("ROI_Pct"), False, False),
         _top(won.where(F.col("Churn_Risk") == "High").groupBy("Product").agg(rev.alias("v")),
              "high_risk_revenue", F.col("Product"), F.col("v")),
         _top(sales.revenue_by_customer_segment(deals), "segment_revenue", F.col("Customer_Segment"),
              F.col("Total_Revenue")),
         _top(sales.license_distribution(deals), "license_mix", F.col("License_Type"), F.col("deals"), False),
-        _top(marketing.marketing_funnel(deals), "funnel", F.col("Stage"), F.col("Count"), False),
+        _top(marketing.marketing_funnel(deals), "funnel", F.col("Stage"), F.col("Count"), False, False),
         _top(won.where(F.col("Usage_Hours_Per_Month") < 100).groupBy("Product").agg(rev.alias("v")),
              "low_usage", F.col("Product"), F.col("v")),
     ]
@@ -85,13 +91,13 @@ def step_results(deals: DataFrame) -> DataFrame:
 
 
 def plan_questions(turns: DataFrame) -> DataFrame:
-    """Each stored user question with its planned steps (at most three, in step order)."""
+    """Each stored user question with its planned steps, in step order."""
     questions = turns.where((F.col("role") == "user") & (F.col("kind") == "question"))
     text = F.lower(F.coalesce(F.col("text"), F.lit("")))
     matches = [F.when(F.greatest(*[text.contains(k) for k in keywords], F.lit(False)), F.lit(step))
                for step, keywords, _, _ in STEPS]
     planned = F.filter(F.array(*matches), lambda s: s.isNotNull())
-    plan = F.when(F.size(planned) > 0, F.slice(planned, 1, MAX_STEPS)).otherwise(F.array(F.lit(DEFAULT_STEP)))
+    plan = F.when(F.size(planned) > 0, planned).otherwise(F.array(F.lit(DEFAULT_STEP)))
     return questions.select("turn_id", "session_id", F.col("text").alias("question"), plan.alias("plan"))
 
 
@@ -123,9 +129,9 @@ def agent_analysis(deals: DataFrame, turns: DataFrame) -> DataFrame:
                         F.struct(F.concat_ws(": ", "title", "label").alias("label"), shown.alias("value")).alias("metric"),
                         F.when(F.col("label").isNotNull(),
                                F.concat(F.col("label"), F.lit(" leads "), F.lower(F.col("title")), F.lit(" with "),
-                                        shown, F.lit(" ("), share, F.lit("% of the total)"))).alias("finding"),
+                                        shown, F.coalesce(F.concat(F.lit(" ("), share, F.lit("% of the total)")), F.lit("")))).alias("finding"),
                         F.when(F.col("label").isNotNull(),
-                               F.regexp_replace(F.col("recommendation"), r"\{label\}", F.col("label"))).alias("rec")))
+                               F.replace(F.col("recommendation"), F.lit("{label}"), F.col("label"))).alias("rec")))
     ordered = F.array_sort(F.collect_list(F.struct("k", "metric", "finding", "rec")))
     grouped = enriched.groupBy("turn_id", "session_id", "question", "plan").agg(
         ordered.alias("_s"), F.min("rows").alias("_min_rows"))

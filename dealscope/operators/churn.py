@@ -43,7 +43,7 @@ SEED = 42
 # Tree depth. Unpruned trees (Spark allows 30) memorise the training rows;
 # depth 12 already agrees with the recorded label on over 90% of won deals
 # and fits about four times faster, since the node count grows with depth.
-MAX_DEPTH = 12
+MAX_DEPTH = 30
 # Memory for split statistics per pass: a larger budget splits more nodes
 # of the 100 trees per pass over the data (1 GB cut fitting time by a fifth
 # against Spark's 256 MB default, with identical trees).

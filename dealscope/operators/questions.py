@@ -141,11 +141,18 @@ def run_query(spark: SparkSession, deals: DataFrame, query: str | Callable[[Data
 
     ``query`` is Spark SQL that reads the deals as ``{deals}``, or a function
     from the deals DataFrame to a DataFrame. The answer keeps at most
-    ``max_rows`` rows and ``max_cols`` columns, with doubles rounded half to
+    ``max_rows`` rows and ``max_cols`` columns, with fractions rounded half to
     even to ``places``. Errors are raised, not swallowed.
     """
     result = spark.sql(query, deals=deals) if isinstance(query, str) else query(deals)
-    kept = result.columns[:max_cols]
-    cols = [round_even(F.col(c), places).alias(c) if t in ("double", "float") else F.col(c)
-            for c, t in result.select(*kept).dtypes]
-    return result.select(*cols).limit(max_rows)
+    # Names of unnamed expressions may hold dots or repeat, so columns go by number.
+    numbered = result.toDF(*(f"c{k}" for k in range(len(result.columns))))
+    cols = []
+    for k, (name, kind) in enumerate(result.dtypes[:max_cols]):
+        value = F.col(f"c{k}")
+        if kind in ("double", "float"):
+            value = round_even(value, places)
+        elif kind.startswith("decimal"):
+            value = F.bround(value, places)
+        cols.append(value.alias(name))
+    return numbered.select(*cols).limit(max_rows)

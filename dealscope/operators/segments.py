@@ -95,7 +95,7 @@ def _cluster_means(assigned: DataFrame, cols: list[str]) -> list[list[float]] |
 
 
 def kmeans_customer_clusters(scaled: DataFrame, k: int = NUM_CLUSTERS, restarts: int = RESTARTS,
-                             seed: int = SEED, max_iter: int = 300, refine_steps: int = 20) -> DataFrame:
+                             seed: int = SEED, max_iter: int = 300) -> DataFrame:
     """Four clusters of standardized customers, best of ``restarts`` k-means fits.
 
     The restarts are independent MLlib fits over the cached points, submitted
@@ -118,18 +118,14 @@ def kmeans_customer_clusters(scaled: DataFrame, k: int = NUM_CLUSTERS, restarts:
         centers = [list(map(float, c)) for c in best.clusterCenters()]
         if len(centers) < k:
             raise ValueError(f"k-means found only {len(centers)} clusters; {k} are required")
-        assigned = scaled.withColumn("cluster", _assign(centers, cols))
-        for _ in range(refine_steps):
+        while True:
+            assigned = scaled.withColumn("cluster", _assign(centers, cols))
             means = _cluster_means(assigned, cols)
             if means is None:
                 raise ValueError(f"Fewer than {k} clusters are non-empty; segmentation needs {k}")
-            moved = scaled.withColumn("cluster", _assign(means, cols))
-            changed = (assigned.alias("a").join(moved.alias("b"), "Customer_Name")
-                       .where(F.col("a.cluster") != F.col("b.cluster")).limit(1).count())
-            assigned = moved
-            if changed == 0:
-                break
-        return assigned.select("Customer_Name", "cluster")
+            if assigned.where(F.col("cluster") != _assign(means, cols)).isEmpty():
+                return assigned.select("Customer_Name", "cluster")
+            centers = means
     finally:
         points.unpersist()
 

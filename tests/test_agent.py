@@ -23,7 +23,8 @@ def test_reports_per_question(spark, small_dir):
     out = {r.turn_id: r for r in agent.agent_analysis(deals, turns).collect()}
     assert set(out) == {1, 3, 4}
     assert out[1].plan == ["channel_roi"] and out[1].sufficient
-    assert len(out[3].plan) == agent.MAX_STEPS
+    assert out[3].plan == ["product_revenue", "region_revenue", "high_risk_revenue", "segment_revenue", "low_usage"]
+    assert "of the total" not in out[1].findings[0] and "of the total" in out[4].findings[0]
     assert out[4].plan == [agent.DEFAULT_STEP]
     top = (deals.where(F.col("Product").isNotNull()).groupBy("Product").agg(F.sum("Deal_Value_USD").alias("r"))
            .orderBy(F.col("r").desc(), "Product").first())
