@@ -50,7 +50,6 @@ def checkpoint_root(spark: SparkSession) -> str:
         if not spark.sparkContext.master.startswith("local"):
             raise ValueError("spark.checkpoint.dir is not set; name a shared folder for job state")
         root = tempfile.mkdtemp(prefix="dealscope-checkpoint-")
-        spark.conf.set("spark.checkpoint.dir", root)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
@@ -66,7 +65,6 @@ def ensure_checkpoint_dir(spark: SparkSession, default_dir: str) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         os.makedirs(default_dir, exist_ok=True)
-        spark.conf.set("spark.checkpoint.dir", default_dir)
         spark.sparkContext.setCheckpointDir(default_dir)
         root = default_dir
     return root

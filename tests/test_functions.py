@@ -102,3 +102,21 @@ def test_load_uploads_dispatches_by_extension(spark, scratch_dir):
     assert books is None and errors == ["Unsupported file type: notes.txt"]
     rows = {r.Deal_ID: r for r in csv_rows.collect()}
     assert rows["id1"].Deal_Value_USD == "$1,200.50" and rows["id2"].Deal_Value_USD is None
+
+
+def test_wide_csv_with_line_breaks_in_cells(spark, scratch_dir):
+    import os
+    from dealscope.sources.uploads import load_uploads
+    # A made-up upload with 300 columns for the test.
+    path = os.path.join(scratch_dir, "wide.csv")
+    with open(path, "w") as handle:
+        handle.write(",".join(f"h{n}" for n in range(300)) + '\n"two\nlines",' + ",".join(f"v{n}" for n in range(1, 300)) + "\n")
+    rows = load_uploads(spark, [path])[0].collect()
+    assert len(rows) == 1 and rows[0].h0 == "two\nlines" and rows[0].h299 == "v299"
+
+
+def test_question_with_unnamed_expressions(spark):
+    from dealscope.operators.questions import run_query
+    deals = spark.createDataFrame([(2, Decimal("1.005")), (3, Decimal("2.345"))], "Seats bigint, v decimal(18,3)")
+    out = run_query(spark, deals, "SELECT SUM(Seats)*1.5, SUM(v), SUM(v) FROM {deals}")
+    assert tuple(map(float, out.first())) == (7.5, 3.35, 3.35)
