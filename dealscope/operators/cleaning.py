@@ -21,7 +21,7 @@ from dealscope.functions.parsing import (canonical_date_text, date_text, money_f
                                         timestamp_from_canonical)
 from dealscope.functions.text import MISSING_TOKENS, null_missing_tokens
 from dealscope.operators.joins import broadcast_if_small
-from dealscope.operators.uploads import file_catalog
+from dealscope.operators.uploads import file_catalog, validate_upload_files
 
 # The cleaned deal columns, in output order, with their types.
 TEXT_COLUMNS = ["Deal_ID", "Customer_Name", "Customer_Segment", "Industry", "Region", "Product",
@@ -235,12 +235,19 @@ def cleaning_errors(files: DataFrame, sheets: DataFrame) -> DataFrame:
 
     One row per such file with its error text; none of its rows is published.
     """
-    from dealscope.operators.uploads import validate_upload_files
     rejected = validate_upload_files(files).where(~F.col("accepted")).select("file_id", "file_name", "error")
     failed = file_catalog(files, sheets).where(F.col("error").isNotNull()).select("file_id", "file_name", "error")
     return rejected.unionByName(failed)
 
 
+def rejected_upload_rows(files: DataFrame, sheets: DataFrame, rows: DataFrame) -> DataFrame:
+    """Landed rows of files without a reader, whole and as landed, each ``row_seq`` once, with the reason."""
+    rejected = validate_upload_files(files).where(~F.col("accepted")).select("file_id", "file_name", "error")
+    per_sheet = broadcast_if_small(sheets.select("sheet_id", "file_id").join(rejected, "file_id"))
+    return (rows.join(per_sheet, "sheet_id").dropDuplicates(["row_seq"])
+            .select("row_seq", "file_id", "file_name", "error", "sheet_id", "row_num", *BUSINESS_COLUMNS))
+
+
 def dedup_deals(files: DataFrame, sheets: DataFrame, rows: DataFrame) -> DataFrame:
     """Which landed row survives for every landed row of an accepted file."""
     return dedup_report(landed_rows(files, sheets, rows)).select(

@@ -68,3 +68,9 @@ SELECT d.file_id, d.row_seq, d.Deal_ID, d.kept_row_seq,
        ({' AND '.join(f'l.{c} IS NOT DISTINCT FROM k.{c}' for c, _ in DEAL_COLUMNS)}) AS same_values
 FROM dedup d JOIN landed l ON l.row_seq = d.row_seq JOIN landed k ON k.row_seq = d.kept_row_seq
 WHERE d.kept_row_seq <> d.row_seq""")
+
+REJECTED_UPLOAD_ROWS_SQL = f"""
+SELECT DISTINCT r.row_seq, f.file_id, f.file_name, 'Unsupported file type: ' || f.file_name AS error,
+       r.sheet_id, r.row_num, {', '.join(f'r.{c}' for c, _ in DEAL_COLUMNS)}
+FROM deal_rows r JOIN upload_sheets s ON s.sheet_id = r.sheet_id JOIN upload_files f ON f.file_id = s.file_id
+WHERE lower(regexp_extract(f.file_name, '[.]([^.]*)$', 1)) NOT IN ('csv', 'xlsx', 'xls')"""

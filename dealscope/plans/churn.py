@@ -50,8 +50,8 @@ def run_churn(spark: SparkSession, landing_dir: str, output_dir: str,
     training, model = _trained(spark, landing_dir, max_depth)
     paths = {"scored": f"{output_dir.rstrip('/')}/churn_scored",
              "drivers": f"{output_dir.rstrip('/')}/churn_drivers"}
-    churn.score_churn(model, training).drop("label").write.mode("overwrite").parquet(paths["scored"])
-    churn.churn_drivers(spark, model).write.mode("overwrite").parquet(paths["drivers"])
+    churn.score_churn(model, training).drop("label").write.parquet(paths["scored"])
+    churn.churn_drivers(spark, model).write.parquet(paths["drivers"])
     return paths
 
 

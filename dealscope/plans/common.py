@@ -80,6 +80,17 @@ def ingest_tables(spark: SparkSession, landing_dir: str, refresh: bool = False)
     return known[1]
 
 
+def write_tables(tables: dict[str, DataFrame], output_dir: str) -> dict[str, str]:
+    """Write each table as Parquet to a new folder of its name under ``output_dir``; returns the paths.
+
+    A folder that exists already is an error, so no earlier output is lost.
+    """
+    paths = {name: f"{output_dir.rstrip('/')}/{name}" for name in tables}
+    for name, table in tables.items():
+        table.write.parquet(paths[name])
+    return paths
+
+
 def published_deals(spark: SparkSession, landing_dir: str, refresh: bool = False) -> DataFrame:
     """The deals every analysis reads: cleaned files merged in upload order."""
     return spark.read.parquet(ingest_tables(spark, landing_dir, refresh).deals)

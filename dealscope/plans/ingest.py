@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealscope.operators import cleaning, publish, uploads
-from dealscope.plans.common import ingest_tables, published_deals
+from dealscope.plans.common import ingest_tables, published_deals, write_tables
 from dealscope.session import tune_for_jobs
 from dealscope.sources.landing import Landing
 
@@ -85,22 +85,25 @@ def run_ingest(spark: SparkSession, landing_dir: str, output_dir: str) -> dict[s
 
     Writes ``deals`` (the published table), ``cleaned`` (per-file rows),
     ``cleaning_summary``, ``cleaning_errors`` (rejected or failed files, which
-    contribute no rows), ``quarantine`` (removed duplicates) and
-    ``parse_failures`` under ``output_dir``; returns the written paths.
+    contribute no rows), ``rejected_rows`` (their landed rows), ``quarantine``
+    (removed duplicates) and ``parse_failures`` under ``output_dir``; returns
+    the written paths.
     """
-    outputs = {
+    return write_tables({
         "deals": merge_deals(spark, landing_dir),
         "cleaned": clean_uploads(spark, landing_dir),
         "cleaning_summary": cleaning_summary(spark, landing_dir),
         "cleaning_errors": cleaning_errors(spark, landing_dir),
+        "rejected_rows": rejected_upload_rows(spark, landing_dir),
         "quarantine": dropped_duplicates(spark, landing_dir),
         "parse_failures": parse_failures(spark, landing_dir),
-    }
-    paths = {}
-    for name, df in outputs.items():
-        paths[name] = f"{output_dir.rstrip('/')}/{name}"
-        df.write.mode("overwrite").parquet(paths[name])
-    return paths
+    }, output_dir)
+
+
+def rejected_upload_rows(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Landed rows of files whose type is unsupported, kept for review or another load."""
+    land = _landing(spark, landing_dir)
+    return cleaning.rejected_upload_rows(land.files, land.sheets, land.rows)
 
 
 def cleaning_errors(spark: SparkSession, landing_dir: str) -> DataFrame:

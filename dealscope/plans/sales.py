@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from dealscope.operators import display, questions, sales
-from dealscope.plans.common import published_deals
+from dealscope.plans.common import published_deals, write_tables
 
 # The dashboard selection used when none is given: fiscal years 2023 and 2024
 # in EMEA and APAC, all products and licence types.
@@ -39,6 +39,22 @@ def sales_dashboard_kpis(spark: SparkSession, landing_dir: str,
     return sales.sales_kpis(rows)
 
 
+def run_dashboard(spark: SparkSession, landing_dir: str, output_dir: str,
+                  fiscal_years: Sequence[int] | None = EXAMPLE_YEARS,
+                  regions: Sequence[str] | None = EXAMPLE_REGIONS, products: Sequence[str] | None = None,
+                  license_types: Sequence[str] | None = None) -> dict[str, str]:
+    """Write the dashboard's KPI row and its five breakdown tables for a selection; returns the paths."""
+    rows = filter_deals(spark, landing_dir, fiscal_years, regions, products, license_types)
+    return write_tables({
+        "sales_kpis": sales.sales_kpis(rows),
+        "revenue_by_product": sales.revenue_by_product(rows),
+        "revenue_by_quarter": sales.revenue_by_quarter(rows),
+        "revenue_by_region": sales.revenue_by_region(rows),
+        "revenue_by_industry": sales.revenue_by_industry(rows),
+        "license_distribution": sales.license_distribution(rows),
+    }, output_dir)
+
+
 def sales_kpis(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Headline sales figures over all deals."""
     return sales.sales_kpis(published_deals(spark, landing_dir))

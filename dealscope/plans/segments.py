@@ -109,5 +109,5 @@ def run_segmentation(spark: SparkSession, landing_dir: str, output_dir: str) ->
     paths = {}
     for name, df in outputs.items():
         paths[name] = f"{base}/{name}"
-        df.write.mode("overwrite").parquet(paths[name])
+        df.write.parquet(paths[name])
     return paths
