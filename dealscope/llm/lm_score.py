@@ -1,15 +1,19 @@
 """Document scores from a masked language model, trained on the documents themselves.
 
-A small network predicts each word from the two words on either side. Frequent
-words have a number of their own; all others share numbers by hash. The network
-has an embedding per position and number, a hidden layer, and a softmax over
-all numbers. Every partition trains on its own documents, with a share of
+A small network predicts each word from the two words on either side. The most
+frequent words have a number of their own; all others share numbers by hash. The
+network has an embedding per position and number, a hidden layer, and a softmax
+over all numbers. The probability of a word is that of its number times the
+word's share of all words with that number, which is counted over the documents
+and kept for every word that occurs more than once. Every partition trains on its own documents, with a share of
 positions masked, and the weights are averaged after each round. A document's
 score is the sum over all its words of the log-probability given both sides.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
@@ -17,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealscope.llm.encoding import slices
-from dealscope.llm.tables import read_table
+from dealscope.llm.tables import read_table, written
 from dealscope.llm.toxicity import word_hashes
 
 OWN_NUMBERS, SHARED_NUMBERS = 192, 63
@@ -32,32 +36,65 @@ SLICE_BYTES = 2_000_000
 Weights = tuple[np.ndarray, np.ndarray, np.ndarray]  # embeddings, output layer, output bias
 
 
-def frequent_words(docs: DataFrame, count: int = OWN_NUMBERS) -> np.ndarray:
-    """Hashes of the most frequent words of all documents, in ascending order."""
+class Vocabulary(NamedTuple):
+    """What is known of single words, which are given by their hashes."""
+
+    own: np.ndarray  # the words with a number of their own, ascending
+    words: np.ndarray  # all words that occur more than once, ascending
+    log_share: np.ndarray  # of each of them among the words with its number
+    log_rest: np.ndarray  # of any other word, by shared number
+
+    def log_shares(self, words: np.ndarray, number: np.ndarray) -> np.ndarray:
+        """Log-probability of each word, given its number."""
+        shares = np.append(self.log_rest, np.float32(0))[np.where(number < OWN_NUMBERS, SHARED_NUMBERS, number - OWN_NUMBERS)]
+        if len(self.words):
+            at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
+            shares = np.where(self.words[at] == words, self.log_share[at], shares)
+        return shares
+
+
+def frequent_words(docs: DataFrame) -> Vocabulary:
+    """All words that occur more than once in ``docs``, with their shares.
+
+    Any other word counts as seen once, which is exact for the words of ``docs``.
+    """
     def tally(batches):
         for batch in batches:
             for part in slices(batch.column("text")):
                 words, counts = np.unique(word_hashes(part)[1], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts)], ["word", "n"])
 
-    top = docs.select("text").mapInArrow(tally, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")) \
-        .orderBy(F.desc("n"), "word").limit(count).collect()
-    return np.sort(np.array([r.word for r in top], np.int64).view(np.uint64))
-
-
-def numbered(texts: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(row, number, numbers of the neighbours) of each word."""
+    counts = written(docs.select("text").mapInArrow(tally, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "word_counts")
+    known = counts.where("n > 1").toArrow()
+    words, n = known["word"].to_numpy(), known["n"].to_numpy()
+    order = np.argsort(words.view(np.uint64))
+    words, n = words[order], n[order]
+    own = np.sort(np.lexsort((words, -n))[:OWN_NUMBERS])
+    total = np.zeros(SHARED_NUMBERS)
+    for row in counts.groupBy(F.pmod("word", F.lit(SHARED_NUMBERS)).alias("shared")).agg(F.sum("n").alias("n")).collect():
+        total[row.shared] = row.n
+    np.subtract.at(total, words[own] % SHARED_NUMBERS, n[own])
+    # One more place in each total is for a word that the documents lack.
+    log_rest = -np.log(total + 1)
+    log_share = np.log(n) + log_rest[words % SHARED_NUMBERS]
+    log_share[own] = 0
+    words = words.view(np.uint64)
+    return Vocabulary(words[own], words, log_share.astype(np.float32), log_rest.astype(np.float32))
+
+
+def numbered(texts: pa.Array, own: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(row, hash, number, numbers of the neighbours) of each word."""
     row, words = word_hashes(texts)
-    number = OWN_NUMBERS + (words % np.uint64(SHARED_NUMBERS)).astype(np.int64)
-    if len(vocabulary):
-        at = np.minimum(np.searchsorted(vocabulary, words), len(vocabulary) - 1)
-        number = np.where(vocabulary[at] == words, at, number)
+    number = OWN_NUMBERS + words.view(np.int64) % SHARED_NUMBERS
+    if len(own):
+        at = np.minimum(np.searchsorted(own, words), len(own) - 1)
+        number = np.where(own[at] == words, at, number)
     around = np.full((len(words), 2 * SIDE), NUMBERS - 1)
     for gap in range(1, SIDE + 1):
         same = row[gap:] == row[:-gap]
         around[gap:, SIDE - gap][same] = number[:-gap][same]
         around[:-gap, SIDE + gap - 1][same] = number[gap:][same]
-    return row, number, around
+    return row, words, number, around
 
 
 def _forward(weights: Weights, around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -99,20 +136,20 @@ def _shaped(flat: np.ndarray) -> Weights:
             flat[first + second:].copy())
 
 
-def train(docs: DataFrame, vocabulary: np.ndarray, rounds: int = ROUNDS) -> Weights:
+def train(docs: DataFrame, vocabulary: Vocabulary, rounds: int = ROUNDS) -> Weights:
     """Weights learned from all documents, the mean over partitions weighted by their words."""
     context = docs.sparkSession.sparkContext
     flat = _flat(initial_weights())
     for number_of_round in range(rounds):
-        start = context.broadcast((vocabulary, flat))
+        start = context.broadcast((vocabulary.own, flat))
 
         def learn(batches, start=start, shift=number_of_round):
-            words, before = start.value
+            own, before = start.value
             weights, seen = _shaped(before), 0
             dice = np.random.default_rng(TaskContext.get().partitionId())
             for batch in batches:
                 for part in slices(batch.column("text"), SLICE_BYTES):
-                    _, number, around = numbered(part, words)
+                    _, _, number, around = numbered(part, own)
                     masked = np.arange(shift, len(number), MASKED)
                     masked = dice.permutation(masked)
                     for at in range(0, len(masked), BATCH):
@@ -133,23 +170,23 @@ def train(docs: DataFrame, vocabulary: np.ndarray, rounds: int = ROUNDS) -> Weig
     return _shaped(flat)
 
 
-def score(docs: DataFrame, vocabulary: np.ndarray, weights: Weights) -> DataFrame:
+def score(docs: DataFrame, vocabulary: Vocabulary, weights: Weights) -> DataFrame:
     """(doc_id, n_words, log_likelihood, per_word) for every row of ``docs``.
 
     log_likelihood is 0 and per_word null for a text without words, or null.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, weights))
+    shared = docs.sparkSession.sparkContext.broadcast((tuple(vocabulary), weights))
 
     def apply(batches):
-        words, network = shared.value
+        known, network = Vocabulary(*shared.value[0]), shared.value[1]
         for batch in batches:
             counts, sums = [np.zeros(0, np.int64)], [np.zeros(0)]
             for part in slices(batch.column("text"), SLICE_BYTES):
-                row, number, around = numbered(part, words)
-                value = np.zeros(len(number))
+                row, words, number, around = numbered(part, known.own)
+                value = known.log_shares(words, number).astype(float)
                 for at in range(0, len(number), SCORE_BATCH):
                     log_p = _forward(network, around[at:at + SCORE_BATCH])[1]
-                    value[at:at + SCORE_BATCH] = log_p[np.arange(len(log_p)), number[at:at + SCORE_BATCH]]
+                    value[at:at + SCORE_BATCH] += log_p[np.arange(len(log_p)), number[at:at + SCORE_BATCH]]
                 counts.append(np.bincount(row, minlength=len(part)).astype(np.int64))
                 sums.append(np.bincount(row, value, len(part)).astype(float))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(np.concatenate(counts)), pa.array(np.concatenate(sums))],

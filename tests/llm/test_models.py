@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
+
+import pyarrow as pa
 
 from dealscope.llm import lm_score, toxicity
 from llm.odd_documents import odd_texts, prose, table
@@ -51,3 +54,21 @@ def test_shuffled_words_score_lower(spark):
     assert found[90][1:] == found[91][1:] == (0, 0.0, None)
     empty = table(spark, [])
     assert lm_score.score(empty, lm_score.frequent_words(empty), lm_score.train(empty, lm_score.frequent_words(empty))).count() == 0
+
+
+def test_known_words_score_higher_than_garbled_ones(spark):
+    """All words here are made up; the garbled ones share a number with the word they replace."""
+    dice = random.Random(3)
+    names = ["".join(dice.choices("abcdefghij", k=7)) for _ in range(3000)]
+    texts = [(n, " ".join(dice.choices(names, k=100))) for n in range(300)]
+    vocabulary = lm_score.frequent_words(table(spark, texts))
+    assert len(vocabulary.words) == sum(n > 1 for n in Counter(w for _, text in texts for w in text.split()).values())
+
+    def number(word: str) -> int:
+        return int(lm_score.numbered(pa.array([word]), vocabulary.own)[2][0])
+
+    real = next(w for w in names if number(w) >= lm_score.OWN_NUMBERS)
+    garbled = next(w for n in range(10_000) if number(w := f"x{real}{'q' * (n % 9)}{chr(97 + n % 26)}{chr(97 + n // 26 % 26)}") == number(real))
+    pair = [(1, f"{names[0]} {real} {names[1]}"), (2, f"{names[0]} {garbled} {names[1]}")]
+    found = {r.doc_id: r.log_likelihood for r in lm_score.score(table(spark, pair), vocabulary, lm_score.initial_weights()).collect()}
+    assert found[1] > found[2] + 0.5
