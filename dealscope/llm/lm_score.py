@@ -6,7 +6,8 @@ network has an embedding per position and number, a hidden layer, and a softmax
 over all numbers. The probability of a word is that of its number times the
 word's share of all words with that number, which is counted over the documents
 and kept for every word that occurs more than once. Every partition trains on its own documents, with a share of
-positions masked, and the weights are averaged after each round. A document's
+positions masked in each round and every position in one of them, and the
+weights are averaged after each round. A document's
 score is the sum over all its words of the log-probability given both sides.
 """
 
@@ -28,7 +29,6 @@ OWN_NUMBERS, SHARED_NUMBERS = 192, 63
 NUMBERS = OWN_NUMBERS + SHARED_NUMBERS + 1  # the last one stands for a place outside the text
 SIDE = 2
 HIDDEN = 16
-MASKED = 8  # one word in so many is masked in a round
 ROUNDS, RATE, BATCH = 2, 1.0, 128
 SCORE_BATCH = 512
 SLICE_BYTES = 2_000_000
@@ -97,27 +97,40 @@ def numbered(texts: pa.Array, own: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return row, words, number, around
 
 
-def _forward(weights: Weights, around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(hidden layer, log-probability of each number) for some places."""
+def _forward(weights: Weights, around: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(hidden layer, output, its exponential) for some places; the output is shifted so that its largest value is 0."""
     embedding, output, bias = weights
-    hidden = np.tanh(sum(embedding[k, around[:, k]] for k in range(2 * SIDE)))
-    logits = hidden @ output + bias
+    hidden = np.tanh(sum(embedding[k].take(around[:, k], axis=0) for k in range(2 * SIDE)))
+    logits = hidden @ output
+    logits += bias
     logits -= logits.max(axis=1, keepdims=True)
-    return hidden, logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
+    return hidden, logits, np.exp(logits)
+
+
+def log_probabilities(weights: Weights, number: np.ndarray, around: np.ndarray) -> np.ndarray:
+    """Of the numbers at some places, given their neighbours."""
+    _, logits, powers = _forward(weights, around)
+    return logits[np.arange(len(number)), number] - np.log(powers.sum(axis=1))
 
 
 def train_step(weights: Weights, number: np.ndarray, around: np.ndarray, rate: float = RATE) -> None:
     """One gradient step on the mean log-probability of the masked words, in place."""
     embedding, output, bias = weights
-    hidden, log_p = _forward(weights, around)
-    slope = np.exp(log_p)
+    hidden, _, slope = _forward(weights, around)
+    slope /= slope.sum(axis=1, keepdims=True)
     slope[np.arange(len(number)), number] -= 1
     slope *= rate / len(number)
-    back = (slope @ output.T) * (1 - hidden ** 2)
+    back = (slope @ output.T) * (1 - hidden ** 2) * 8
     output -= hidden.T @ slope
     bias -= slope.sum(axis=0)
-    for k in range(2 * SIDE):
-        np.subtract.at(embedding[k], around[:, k], back * 8)
+    # Single values are subtracted much faster than rows.
+    places = ((around + np.arange(2 * SIDE) * NUMBERS).T[:, :, None] * HIDDEN + np.arange(HIDDEN)).ravel()
+    np.subtract.at(embedding.reshape(-1), places, np.tile(back.ravel(), 2 * SIDE))
+
+
+def targets(words: int, number_of_round: int, rounds: int) -> np.ndarray:
+    """Positions of the words that are masked in a round; over all rounds, each word is masked once."""
+    return np.arange(number_of_round, words, rounds)
 
 
 def initial_weights(seed: int = 0) -> Weights:
@@ -143,15 +156,14 @@ def train(docs: DataFrame, vocabulary: Vocabulary, rounds: int = ROUNDS) -> Weig
     for number_of_round in range(rounds):
         start = context.broadcast((vocabulary.own, flat))
 
-        def learn(batches, start=start, shift=number_of_round):
+        def learn(batches, start=start, turn=number_of_round):
             own, before = start.value
             weights, seen = _shaped(before), 0
             dice = np.random.default_rng(TaskContext.get().partitionId())
             for batch in batches:
                 for part in slices(batch.column("text"), SLICE_BYTES):
                     _, _, number, around = numbered(part, own)
-                    masked = np.arange(shift, len(number), MASKED)
-                    masked = dice.permutation(masked)
+                    masked = dice.permutation(targets(len(number), turn, rounds))
                     for at in range(0, len(masked), BATCH):
                         some = masked[at:at + BATCH]
                         train_step(weights, number[some], around[some])
@@ -185,8 +197,7 @@ def score(docs: DataFrame, vocabulary: Vocabulary, weights: Weights) -> DataFram
                 row, words, number, around = numbered(part, known.own)
                 value = known.log_shares(words, number).astype(float)
                 for at in range(0, len(number), SCORE_BATCH):
-                    log_p = _forward(network, around[at:at + SCORE_BATCH])[1]
-                    value[at:at + SCORE_BATCH] += log_p[np.arange(len(log_p)), number[at:at + SCORE_BATCH]]
+                    value[at:at + SCORE_BATCH] += log_probabilities(network, number[at:at + SCORE_BATCH], around[at:at + SCORE_BATCH])
                 counts.append(np.bincount(row, minlength=len(part)).astype(np.int64))
                 sums.append(np.bincount(row, value, len(part)).astype(float))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(np.concatenate(counts)), pa.array(np.concatenate(sums))],

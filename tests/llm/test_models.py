@@ -72,3 +72,9 @@ def test_known_words_score_higher_than_garbled_ones(spark):
     pair = [(1, f"{names[0]} {real} {names[1]}"), (2, f"{names[0]} {garbled} {names[1]}")]
     found = {r.doc_id: r.log_likelihood for r in lm_score.score(table(spark, pair), vocabulary, lm_score.initial_weights()).collect()}
     assert found[1] > found[2] + 0.5
+
+
+def test_every_word_is_masked_once():
+    rounds = lm_score.ROUNDS
+    masked = [int(at) for n in range(rounds) for at in lm_score.targets(1001, n, rounds)]
+    assert sorted(masked) == list(range(1001))
