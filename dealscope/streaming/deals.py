@@ -16,6 +16,8 @@ state table under the checkpoint folder:
   same version, so restarts neither lose nor double count rows.
 * Each upsert emits retractions of superseded rows and insertions of new
   winners; the month, funnel and customer rollups apply those deltas.
+* Rows whose sheet or file is not registered yet wait in the state's pending
+  table and take part in every following batch until it is.
 """
 
 from __future__ import annotations
@@ -28,9 +30,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dealscope.functions.numeric import month_start
 from dealscope.operators.cleaning import DEAL_COLUMNS, DEALS_COLUMNS, clean_columns, file_has, landed_rows
+from dealscope.operators.joins import broadcast_if_small
 from dealscope.session import new_run_dir, tune_for_jobs
 
-TABLES = ("deals", "months", "funnel", "customers")
+TABLES = ("deals", "months", "funnel", "customers", "pending")
 
 
 def _merge_key() -> Column:
@@ -178,9 +181,21 @@ def _apply_customers(old: DataFrame | None, changes: DataFrame) -> DataFrame:
             .where(F.col("rows") != 0))
 
 
+def unregistered(files: DataFrame, sheets: DataFrame, rows: DataFrame) -> DataFrame:
+    """The rows, each once, whose sheet or its file is not in the upload catalog."""
+    known = sheets.join(files.select("file_id"), "file_id", "left_semi").select("sheet_id")
+    return rows.join(broadcast_if_small(known), "sheet_id", "left_anti").select(*rows.columns).dropDuplicates(["row_seq"])
+
+
 def upsert_batch(spark: SparkSession, state: StreamState, files: DataFrame, sheets: DataFrame,
                  batch: DataFrame, epoch: int) -> None:
     """Apply one micro-batch: upsert deals and apply the signed changes to the rollups."""
+    waiting = state.latest(spark, "pending", before=epoch)
+    if waiting is not None:
+        batch = batch.unionByName(waiting)
+    # Written before the upsert reads the catalog: a sheet that is registered in
+    # between then has its rows in both places, which changes nothing, not in neither.
+    unregistered(files, sheets, batch).write.mode("overwrite").parquet(state.version_dir("pending", epoch))
     new_rows = candidates(files, sheets, batch).checkpoint(eager=True)
     old = state.latest(spark, "deals", before=epoch)
     deals, changes = _deltas(old, new_rows)

@@ -64,3 +64,20 @@ def test_stream_matches_batch_after_restart(spark, small_dir, scratch_dir):
                       .agg(F.sum("Deal_Value_USD").cast("decimal(28,2)").alias("revenue"),
                            F.count(F.lit(1)).alias("deals")))
     assert same_rows(stream.revenue_by_month(spark, state).collect(), month_expected.collect())
+
+
+def test_rows_wait_for_their_sheet(spark, small_dir, scratch_dir):
+    """Rows that land before their sheet or file is registered are published once it is."""
+    whole = Landing.load(spark, small_dir)
+    state = stream.StreamState(os.path.join(scratch_dir, "late-state"))
+    first, second = (whole.rows.where(F.pmod("row_seq", F.lit(10)) < 9), whole.rows.where(F.pmod("row_seq", F.lit(10)) == 9))
+    some_files = whole.files.where(F.pmod("file_id", F.lit(3)) != 0)
+    some_sheets = whole.sheets.where(F.pmod("file_id", F.lit(3)) != 1)
+    stream.upsert_batch(spark, state, some_files, some_sheets, first, 0)
+    assert state.latest(spark, "pending").count() > 0
+    stream.upsert_batch(spark, state, whole.files, whole.sheets, second, 1)
+    assert state.latest(spark, "pending").count() == 0
+    expected = publish.merge_deals(whole.files, whole.sheets, whole.rows)
+    assert same_rows(stream.published(spark, state).collect(), expected.collect())
+    assert same_rows(stream.funnel(spark, state).collect(), marketing.marketing_funnel(expected).collect())
+    assert same_rows(stream.customer_features(spark, state).collect(), segments.customer_features(expected).collect())
