@@ -40,10 +40,10 @@ def sales_dashboard_kpis(spark: SparkSession, landing_dir: str,
 
 
 def run_dashboard(spark: SparkSession, landing_dir: str, output_dir: str,
-                  fiscal_years: Sequence[int] | None = EXAMPLE_YEARS,
-                  regions: Sequence[str] | None = EXAMPLE_REGIONS, products: Sequence[str] | None = None,
+                  fiscal_years: Sequence[int] | None = None,
+                  regions: Sequence[str] | None = None, products: Sequence[str] | None = None,
                   license_types: Sequence[str] | None = None) -> dict[str, str]:
-    """Write the dashboard's KPI row and its five breakdown tables for a selection; returns the paths."""
+    """Write the dashboard's KPI row and its five breakdown tables for a selection, by default all deals; returns the paths."""
     rows = filter_deals(spark, landing_dir, fiscal_years, regions, products, license_types)
     return write_tables({
         "sales_kpis": sales.sales_kpis(rows),

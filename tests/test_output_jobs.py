@@ -33,7 +33,10 @@ def test_dashboard_and_marketing_jobs_write_their_tables(spark, small_dir, scrat
     paths = sales.run_dashboard(spark, small_dir, os.path.join(scratch_dir, "dashboard"))
     counts = {name: spark.read.parquet(path).count() for name, path in paths.items()}
     assert counts.pop("sales_kpis") == 1 and len(counts) == 5
-    assert sum(counts.values()) == sales.sales_dashboard(spark, small_dir).count()
+    assert sum(counts.values()) == sales.sales_dashboard(spark, small_dir, None, None).count()
+    chosen = sales.run_dashboard(spark, small_dir, os.path.join(scratch_dir, "chosen"), sales.EXAMPLE_YEARS, sales.EXAMPLE_REGIONS)
+    assert sum(spark.read.parquet(path).count() for name, path in chosen.items() if name != "sales_kpis") \
+        == sales.sales_dashboard(spark, small_dir).count() < sum(counts.values())
     paths = marketing.run_marketing_report(spark, small_dir, os.path.join(scratch_dir, "marketing"))
     assert len(paths) == 6
     assert spark.read.parquet(paths["marketing_funnel"]).count() == 4
