@@ -129,28 +129,48 @@ def _spread(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.repeat(starts - ends + counts, counts) + np.arange(ends[-1] if len(ends) else 0)
 
 
+def _heads(raw: np.ndarray, *starts: np.ndarray) -> np.ndarray:
+    """The passages at the starts as comparable values; several starts are joined into one value."""
+    views = np.lib.stride_tricks.sliding_window_view(raw, PASSAGE)
+    return np.concatenate([views[at] for at in starts], 1).view(f"S{PASSAGE * len(starts)}").ravel()
+
+
 def later_copies(raw: np.ndarray, starts: np.ndarray, counts: np.ndarray, keys: np.ndarray, places: np.ndarray) -> np.ndarray:
     """The places of all passages of the pieces that also occur at a smaller place.
 
     Piece n has the ``counts[n]`` passages from ``raw[starts[n]]`` on, with places from ``places[n]`` on.
     """
-    order = np.argsort(keys, kind="stable")
-    starts, counts, keys, places = starts[order], counts[order], keys[order], places[order]
-    views = np.lib.stride_tricks.sliding_window_view(raw, PASSAGE) if len(raw) >= PASSAGE else None
-    found, first = [np.zeros(0, np.int64)], 0
-    total = np.cumsum(counts)
+    found = [np.zeros(0, np.int64)]
+    # The first and the last passage of a piece hold all its bytes. Pieces that agree in both match as a whole.
+    for size in np.unique(counts[counts <= PASSAGE]):
+        some, family = np.flatnonzero(counts == size), Family()
+        later = [family.add(_heads(raw, starts[at], starts[at] + size - 1), places[at]) for at in np.split(some, range(BATCH, len(some), BATCH))]
+        gone = some[np.isin(places[some], np.concatenate(later))]
+        found.append((places[gone][:, None] + np.arange(size)).ravel())
+        counts = counts.copy()
+        counts[gone] = 0
+    left = np.flatnonzero(counts)
+    left = left[_repeated(keys[left])]
+    left = left[np.argsort(keys[left], kind="stable")]
+    starts, counts, keys, places = starts[left], counts[left], keys[left], places[left]
+    total, first = np.cumsum(counts), 0
     while first < len(keys):
         # As many keys as a family holds, but at least one.
         last = int(np.searchsorted(total, total[first] - counts[first] + FAMILY, "right"))
-        last = max(int(np.searchsorted(keys, keys[min(last, len(keys) - 1)])) if last < len(keys) else last, int(np.searchsorted(keys, keys[first], "right")))
-        at, place = _spread(starts[first:last], counts[first:last]), _spread(places[first:last], counts[first:last])
-        family = Family()
-        for n in range(0, len(at), BATCH):
-            found.append(family.add(np.ascontiguousarray(views[at[n:n + BATCH]]).view(f"S{PASSAGE}").ravel(), place[n:n + BATCH]))
+        if last < len(keys):
+            last = max(int(np.searchsorted(keys, keys[last])), int(np.searchsorted(keys, keys[first], "right")))
+        at, place, family = _spread(starts[first:last], counts[first:last]), _spread(places[first:last], counts[first:last]), Family()
+        found += [family.add(_heads(raw, at[n:n + BATCH]), place[n:n + BATCH]) for n in range(0, len(at), BATCH)]
         first = last
     return np.unique(np.concatenate(found))
 
 
+def _repeated(keys: np.ndarray) -> np.ndarray:
+    """Whether each key occurs more than once."""
+    _, same, often = np.unique(keys, return_inverse=True, return_counts=True)
+    return often[same] > 1
+
+
 def _pieces(marks: np.ndarray, usable: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(start, count, key) of each run of usable suffixes with the same mark."""
     change = np.flatnonzero((marks[1:] != marks[:-1]) | (usable[1:] != usable[:-1])) + 1
@@ -217,14 +237,70 @@ def _common_keys(docs: DataFrame) -> tuple[np.ndarray, int]:
     return np.sort(np.array([r.key for r in common], np.int64).view(np.uint64)), total.bytes
 
 
+# A piece inside a document: its key, first passage and number of passages.
+PIECE = np.dtype([("key", "u8"), ("at", "i4"), ("count", "i4")])
+
+
+def _by_task(task: np.ndarray) -> list[np.ndarray]:
+    """The positions that belong to each task, for tasks that have any."""
+    order = np.argsort(task, kind="stable")
+    return np.split(order, np.flatnonzero(np.diff(task[order])) + 1) if len(task) else []
+
+
+def _rows(names: list[str], kinds: list, rows: list[tuple], most: int = 64):
+    for n in range(0, len(rows), most):
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows[n:n + most]), kinds)], names)
+
+
+def shared_pieces(docs: DataFrame, common: np.ndarray, tasks: int) -> DataFrame:
+    """(id, digest, pieces): the pieces of each document whose key occurs elsewhere too, as packed PIECE records."""
+    def search(batches):
+        """Keys that a slice has once, packed by the task that counts them; of repeated ones, the pieces are known to be shared."""
+        for batch in batches:
+            done = 0
+            for texts in slices(batch["text"], SLICE_BYTES):
+                rows = slice(done, done := done + len(texts))
+                documents = np.stack([batch["id"].to_numpy()[rows], batch["digest"].to_numpy()[rows]], 1)
+                _, offsets, marks, usable = _suffixes(texts, common)
+                starts, counts, keys = _pieces(marks, usable)
+                owner = np.searchsorted(offsets, starts, "right") - 1
+                pieces = np.empty(len(keys), PIECE)
+                pieces["key"], pieces["at"], pieces["count"] = keys, starts - offsets[owner], counts
+                again = _repeated(keys)
+                packed = []
+                for known, some in ((True, np.flatnonzero(again)), (False, np.flatnonzero(~again))):
+                    for part in _by_task(keys[some] % np.uint64(tasks)):
+                        held, about = np.unique(owner[some[part]], return_inverse=True)
+                        packed.append((int(keys[some[part[0]]] % np.uint64(tasks)), known, pickle.dumps((documents[held], about.astype(np.int32), pieces[some[part]]))))
+                yield from _rows(["task", "known", "piece"], [pa.int64(), pa.bool_(), pa.binary()], packed)
+
+    def count(batches):
+        held = [(known, *pickle.loads(piece)) for batch in batches for known, piece in zip(batch["known"].to_pylist(), batch["piece"].to_pylist())]
+        if held:
+            seen, often = np.unique(np.concatenate([np.unique(pieces["key"]) for *_, pieces in held]), return_counts=True)
+            seen = seen[often > 1]
+            for known, documents, about, pieces in held:
+                keep = np.flatnonzero(known | np.isin(pieces["key"], seen))
+                keep = keep[np.argsort(about[keep], kind="stable")]
+                owner, first = np.unique(about[keep], return_index=True)
+                if len(owner):
+                    ends = np.append(first, len(keep)).astype(np.int32) * np.int32(PIECE.itemsize)
+                    own = pa.Array.from_buffers(pa.binary(), len(owner), [None, pa.py_buffer(ends), pa.py_buffer(pieces[keep].tobytes())])
+                    yield pa.RecordBatch.from_arrays([pa.array(documents[owner, 0]), pa.array(documents[owner, 1]), own], ["id", "digest", "pieces"])
+
+    return docs.mapInArrow(search, "task long, known boolean, piece binary").repartition(tasks, "task") \
+        .mapInArrow(count, "id long, digest long, pieces binary")
+
+
 def repeated_spans(docs: DataFrame) -> DataFrame:
-    """(id, digest, first, last): bytes of ``docs`` (id, digest, text) covered by passages that occur earlier.
+    """(id, digest, first, last): bytes of ``docs`` (doc_id, text, id, digest) covered by passages that occur earlier.
 
     Spans of a document may overlap. Documents are ordered by id, then digest;
     rows that agree in both are one document.
     """
     common, size = _common_keys(docs)
     tasks = max(1, -(-size // TASK_BYTES))
+    pieces = shared_pieces(docs.select("id", "digest", "text"), common, tasks).groupBy("id", "digest").agg(F.collect_list("pieces").alias("pieces"))
 
     def search(batches):
         """Spans found within a slice, and the pieces that are left, packed by the task that indexes them."""
@@ -233,31 +309,30 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
             done = 0
             for texts in slices(batch["text"], SLICE_BYTES):
                 rows = slice(done, done := done + len(texts))
-                raw, offsets, marks, usable = _suffixes(texts, common)
+                raw, offsets = text_buffers(texts)
                 documents, number = _documents(batch["id"].to_numpy()[rows], batch["digest"].to_numpy()[rows])
-                starts, counts, keys = _pieces(marks, usable)
-                owner = np.searchsorted(offsets, starts, "right") - 1
-                _, same, often = np.unique(keys, return_inverse=True, return_counts=True)
-                again = often[same] > 1
-                places = (number[owner] << 32) + starts - offsets[owner]
-                later = later_copies(raw, starts[again], counts[again], keys[again], places[again])
+                lists = batch["pieces"].slice(rows.start, len(texts)).to_pylist()
+                sizes = [sum(map(len, x or ())) // PIECE.itemsize for x in lists]
+                owner = np.repeat(np.arange(len(texts)), sizes)
+                own = np.frombuffer(b"".join(y for x in lists for y in x or ()), PIECE)
+                starts, counts, again = offsets[owner] + own["at"], own["count"].astype(np.int64), _repeated(own["key"])
+                later = later_copies(raw, starts[again], counts[again], own["key"][again], (number[owner[again]] << 32) + own["at"][again])
                 row_of = np.zeros(len(documents), np.int64)
                 row_of[number] = np.arange(len(number))
-                usable[offsets[row_of[later >> 32]] + (later & 0xFFFFFFFF)] = False
-                starts, counts, keys = _pieces(marks, usable)
-                owner = np.searchsorted(offsets, starts, "right") - 1
-                task = (keys % np.uint64(tasks)).astype(np.int64)
-                order = np.argsort(task, kind="stable")
-                text = raw.tobytes()
+                # Which piece each passage belongs to; 0 if no other slice can have it.
+                part = np.zeros(len(raw), np.int32)
+                part[_spread(starts, counts)] = np.repeat(np.arange(1, len(own) + 1), counts)
+                part[offsets[row_of[later >> 32]] + (later & 0xFFFFFFFF)] = 0
+                starts, counts, _ = _pieces(part.astype(np.uint64), part > 0)
+                keys = own["key"][part[starts] - 1]
+                owner, text = np.searchsorted(offsets, starts, "right") - 1, raw.tobytes()
                 packed = [(int(later[0]) % tasks if len(later) else 0, None, pickle.dumps((later, documents)))]
-                for some in np.split(order, np.flatnonzero(np.diff(task[order])) + 1):
-                    if len(some):
-                        held, about = np.unique(number[owner[some]], return_inverse=True)
-                        body = b"".join([text[a:b] for a, b in zip(starts[some].tolist(), (starts[some] + counts[some] + PASSAGE - 1).tolist())])
-                        packed.append((int(task[some[0]]), keys[some].tobytes(), pack.compress(pickle.dumps(
-                            (documents[held], about.astype(np.int32), (starts[some] - offsets[owner[some]]).astype(np.int32), counts[some].astype(np.int32), body)))))
-                for n in range(0, len(packed), 64):
-                    yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*packed[n:n + 64]), (pa.int64(), pa.binary(), pa.binary()))], ["task", "keys", "piece"])
+                for some in _by_task(keys % np.uint64(tasks)):
+                    held, about = np.unique(number[owner[some]], return_inverse=True)
+                    body = b"".join([text[a:b] for a, b in zip(starts[some].tolist(), (starts[some] + counts[some] + PASSAGE - 1).tolist())])
+                    packed.append((int(keys[some[0]] % np.uint64(tasks)), keys[some].tobytes(), pack.compress(pickle.dumps(
+                        (documents[held], about.astype(np.int32), (starts[some] - offsets[owner[some]]).astype(np.int32), counts[some].astype(np.int32), body)))))
+                yield from _rows(["task", "keys", "piece"], [pa.int64(), pa.binary(), pa.binary()], packed)
 
     def index(batches):
         """Spans of the pieces that meet in a task."""
@@ -289,7 +364,8 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
             documents, number = _documents(owner[:, 0], owner[:, 1])
             yield _spans(later_copies(np.frombuffer(b"".join(bodies), np.uint8), starts, counts, keys, (number << 32) + at), documents)
 
-    return docs.mapInArrow(search, "task long, keys binary, piece binary").repartition(tasks, "task").mapInArrow(index, SPANS)
+    return docs.join(pieces, ["id", "digest"], "left").mapInArrow(search, "task long, keys binary, piece binary") \
+        .repartition(tasks, "task").mapInArrow(index, SPANS)
 
 
 def mark_repeats(docs: DataFrame) -> DataFrame:
@@ -304,8 +380,7 @@ def mark_repeats(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     docs = docs.select("*", F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("id"), F.xxhash64("text").alias("digest"))
-    spans = written(repeated_spans(docs.select("id", "digest", "text")), "repeated_spans")
-    spans = spans.groupBy("id", "digest").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
+    spans = repeated_spans(docs).groupBy("id", "digest").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
     return docs.join(spans, ["id", "digest"], "left").select("doc_id", "text", "spans")
 
 
