@@ -34,6 +34,8 @@ from dealscope.llm.tables import read_table, written
 PASSAGE, GRAM = 100, 32
 # Bytes of text that are searched by themselves, and that a task indexes together.
 SLICE_BYTES, TASK_BYTES = 8_000_000, 16_000_000
+# Groups of keys for each task; several even out how Spark deals groups to tasks.
+GROUPS = 4
 # Suffixes in a new suffix array, and about the most in a family; whole keys stay together.
 BATCH, FAMILY = 100_000, 400_000
 # A key is common if it counts for this share of all pieces and for so many of them;
@@ -238,13 +240,13 @@ def _common_keys(docs: DataFrame) -> tuple[np.ndarray, int]:
 
 
 # A piece inside a document: its key, first passage and number of passages.
-PIECE = np.dtype([("key", "u8"), ("at", "i4"), ("count", "i4")])
+PIECE = np.dtype([("key", "u8"), ("at", "i4"), ("count", "u1")])
 
 
-def _by_task(task: np.ndarray) -> list[np.ndarray]:
-    """The positions that belong to each task, for tasks that have any."""
-    order = np.argsort(task, kind="stable")
-    return np.split(order, np.flatnonzero(np.diff(task[order])) + 1) if len(task) else []
+def _by_group(group: np.ndarray) -> list[np.ndarray]:
+    """The positions that belong to each group, for groups that have any."""
+    order = np.argsort(group, kind="stable")
+    return np.split(order, np.flatnonzero(np.diff(group[order])) + 1) if len(group) else []
 
 
 def _rows(names: list[str], kinds: list, rows: list[tuple], most: int = 64):
@@ -252,10 +254,23 @@ def _rows(names: list[str], kinds: list, rows: list[tuple], most: int = 64):
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows[n:n + most]), kinds)], names)
 
 
-def shared_pieces(docs: DataFrame, common: np.ndarray, tasks: int) -> DataFrame:
+def _pieces_of(documents: np.ndarray, about: np.ndarray, at: np.ndarray, counts: np.ndarray, keys: np.ndarray):
+    """A row (id, digest, packed PIECE records) for each document that pieces are about."""
+    if len(about):
+        order = np.argsort(about, kind="stable")
+        pieces = np.empty(len(order), PIECE)
+        pieces["key"], pieces["at"], pieces["count"] = keys[order], at[order], counts[order]
+        owner, first = np.unique(about[order], return_index=True)
+        ends = np.append(first, len(order)).astype(np.int32) * np.int32(PIECE.itemsize)
+        own = pa.Array.from_buffers(pa.binary(), len(owner), [None, pa.py_buffer(ends), pa.py_buffer(pieces.tobytes())])
+        yield pa.RecordBatch.from_arrays([pa.array(documents[owner, 0]), pa.array(documents[owner, 1]), own], ["id", "digest", "pieces"])
+
+
+def shared_pieces(docs: DataFrame, common: np.ndarray, groups: int) -> DataFrame:
     """(id, digest, pieces): the pieces of each document whose key occurs elsewhere too, as packed PIECE records."""
     def search(batches):
-        """Keys that a slice has once, packed by the task that counts them; of repeated ones, the pieces are known to be shared."""
+        """Pieces with a key that the slice has once, packed by the group that counts it, and those with repeated keys, known to be shared."""
+        pack = zstandard.ZstdCompressor(level=1)
         for batch in batches:
             done = 0
             for texts in slices(batch["text"], SLICE_BYTES):
@@ -264,31 +279,36 @@ def shared_pieces(docs: DataFrame, common: np.ndarray, tasks: int) -> DataFrame:
                 _, offsets, marks, usable = _suffixes(texts, common)
                 starts, counts, keys = _pieces(marks, usable)
                 owner = np.searchsorted(offsets, starts, "right") - 1
-                pieces = np.empty(len(keys), PIECE)
-                pieces["key"], pieces["at"], pieces["count"] = keys, starts - offsets[owner], counts
                 again = _repeated(keys)
-                packed = []
-                for known, some in ((True, np.flatnonzero(again)), (False, np.flatnonzero(~again))):
-                    for part in _by_task(keys[some] % np.uint64(tasks)):
-                        held, about = np.unique(owner[some[part]], return_inverse=True)
-                        packed.append((int(keys[some[part[0]]] % np.uint64(tasks)), known, pickle.dumps((documents[held], about.astype(np.int32), pieces[some[part]]))))
-                yield from _rows(["task", "known", "piece"], [pa.int64(), pa.bool_(), pa.binary()], packed)
+                # Repeated keys are counted once for the slice; their pieces stay together.
+                group = np.where(again, np.uint64(groups), keys % np.uint64(groups))
+                twice = np.unique(keys[again])
+                packed = [(int(twice[some[0]] % np.uint64(groups)), None, twice[some].tobytes()) for some in _by_group(twice % np.uint64(groups))]
+                for some in _by_group(group):
+                    held, about = np.unique(owner[some], return_inverse=True)
+                    columns = about.astype(np.int32), (starts[some] - offsets[owner[some]]).astype(np.int32), counts[some].astype(np.uint8)
+                    packed.append((int(keys[some[0]] % np.uint64(groups)), bool(again[some[0]]), pack.compress(pickle.dumps((documents[held], *columns, keys[some])))))
+                yield from _rows(["key_group", "known", "piece"], [pa.int64(), pa.bool_(), pa.binary()], packed)
 
     def count(batches):
-        held = [(known, *pickle.loads(piece)) for batch in batches for known, piece in zip(batch["known"].to_pylist(), batch["piece"].to_pylist())]
+        unpack, seen, held = zstandard.ZstdDecompressor(), [], []
+        for batch in batches:
+            for known, piece in zip(batch["known"].to_pylist(), batch["piece"].to_pylist()):
+                if known is None:
+                    seen.append(np.frombuffer(piece, np.uint64))
+                    continue
+                documents, about, at, counts, keys = pickle.loads(unpack.decompress(piece))
+                if known:
+                    yield from _pieces_of(documents, about, at, counts, keys)
+                else:
+                    held.append((documents, about, at, counts, keys))
         if held:
-            seen, often = np.unique(np.concatenate([np.unique(pieces["key"]) for *_, pieces in held]), return_counts=True)
-            seen = seen[often > 1]
-            for known, documents, about, pieces in held:
-                keep = np.flatnonzero(known | np.isin(pieces["key"], seen))
-                keep = keep[np.argsort(about[keep], kind="stable")]
-                owner, first = np.unique(about[keep], return_index=True)
-                if len(owner):
-                    ends = np.append(first, len(keep)).astype(np.int32) * np.int32(PIECE.itemsize)
-                    own = pa.Array.from_buffers(pa.binary(), len(owner), [None, pa.py_buffer(ends), pa.py_buffer(pieces[keep].tobytes())])
-                    yield pa.RecordBatch.from_arrays([pa.array(documents[owner, 0]), pa.array(documents[owner, 1]), own], ["id", "digest", "pieces"])
-
-    return docs.mapInArrow(search, "task long, known boolean, piece binary").repartition(tasks, "task") \
+            # A slice has each of these keys once, so a repeated one is in several slices.
+            shared = np.split(_repeated(np.concatenate([x[-1] for x in held] + seen))[:sum(len(x[-1]) for x in held)], np.cumsum([len(x[-1]) for x in held])[:-1])
+            for (documents, *columns), keep in zip(held, shared):
+                yield from _pieces_of(documents, *(x[keep] for x in columns))
+
+    return docs.mapInArrow(search, "key_group long, known boolean, piece binary").repartition(-(-groups // GROUPS), "key_group") \
         .mapInArrow(count, "id long, digest long, pieces binary")
 
 
@@ -299,11 +319,11 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     rows that agree in both are one document.
     """
     common, size = _common_keys(docs)
-    tasks = max(1, -(-size // TASK_BYTES))
-    pieces = shared_pieces(docs.select("id", "digest", "text"), common, tasks).groupBy("id", "digest").agg(F.collect_list("pieces").alias("pieces"))
+    groups = max(1, -(-size * GROUPS // TASK_BYTES))
+    pieces = shared_pieces(docs.select("id", "digest", "text"), common, groups).groupBy("id", "digest").agg(F.collect_list("pieces").alias("pieces"))
 
     def search(batches):
-        """Spans found within a slice, and the pieces that are left, packed by the task that indexes them."""
+        """Spans found within a slice, and the pieces that are left, packed by the group that indexes them."""
         pack = zstandard.ZstdCompressor(level=1)
         for batch in batches:
             done = 0
@@ -326,13 +346,13 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                 starts, counts, _ = _pieces(part.astype(np.uint64), part > 0)
                 keys = own["key"][part[starts] - 1]
                 owner, text = np.searchsorted(offsets, starts, "right") - 1, raw.tobytes()
-                packed = [(int(later[0]) % tasks if len(later) else 0, None, pickle.dumps((later, documents)))]
-                for some in _by_task(keys % np.uint64(tasks)):
+                packed = [(int(later[0]) % groups if len(later) else 0, None, pickle.dumps((later, documents)))]
+                for some in _by_group(keys % np.uint64(groups)):
                     held, about = np.unique(number[owner[some]], return_inverse=True)
                     body = b"".join([text[a:b] for a, b in zip(starts[some].tolist(), (starts[some] + counts[some] + PASSAGE - 1).tolist())])
-                    packed.append((int(keys[some[0]] % np.uint64(tasks)), keys[some].tobytes(), pack.compress(pickle.dumps(
+                    packed.append((int(keys[some[0]] % np.uint64(groups)), keys[some].tobytes(), pack.compress(pickle.dumps(
                         (documents[held], about.astype(np.int32), (starts[some] - offsets[owner[some]]).astype(np.int32), counts[some].astype(np.int32), body)))))
-                yield from _rows(["task", "keys", "piece"], [pa.int64(), pa.binary(), pa.binary()], packed)
+                yield from _rows(["key_group", "keys", "piece"], [pa.int64(), pa.binary(), pa.binary()], packed)
 
     def index(batches):
         """Spans of the pieces that meet in a task."""
@@ -345,12 +365,8 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                     held.append((np.frombuffer(keys, np.uint64), piece))
         if len(held) < 2:
             return
-        # Passages of one slice of texts are all different, so only keys of several slices matter.
-        known, often = np.unique(np.concatenate([np.unique(keys) for keys, _ in held]), return_counts=True)
-        known = known[often > 1]
         unpack, found, bodies, size = zstandard.ZstdDecompressor(), [], [], 0
-        for keys, piece in held:
-            shared = np.isin(keys, known)
+        for (keys, piece), shared in zip(held, np.split(_repeated(np.concatenate([x for x, _ in held])), np.cumsum([len(x) for x, _ in held])[:-1])):
             if shared.any():
                 documents, about, at, counts, body = pickle.loads(unpack.decompress(piece))
                 ends = np.cumsum(counts.astype(np.int64) + PASSAGE - 1)
@@ -364,8 +380,8 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
             documents, number = _documents(owner[:, 0], owner[:, 1])
             yield _spans(later_copies(np.frombuffer(b"".join(bodies), np.uint8), starts, counts, keys, (number << 32) + at), documents)
 
-    return docs.join(pieces, ["id", "digest"], "left").mapInArrow(search, "task long, keys binary, piece binary") \
-        .repartition(tasks, "task").mapInArrow(index, SPANS)
+    return docs.join(pieces, ["id", "digest"], "left").mapInArrow(search, "key_group long, keys binary, piece binary") \
+        .repartition(-(-groups // GROUPS), "key_group").mapInArrow(index, SPANS)
 
 
 def mark_repeats(docs: DataFrame) -> DataFrame:
