@@ -2,28 +2,31 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealscope.operators.cleaning import DEALS_COLUMNS, clean_uploads
 
 
-def merge_cleaned(cleaned: DataFrame) -> DataFrame:
+def merge_cleaned(cleaned: DataFrame, key: Sequence[str] = ("row_seq",)) -> DataFrame:
     """Upsert cleaned rows file by file, the latest upload winning per Deal_ID.
 
     ``cleaned`` must carry ``uploaded_at``. Files apply in (uploaded_at,
     file_id) order, so for each Deal_ID other than 'Unknown' and null the row
     of the last file containing it wins; those rows are kept whole, never
     merged. The winner per Deal_ID is found with a partial ``max_by``
-    aggregate (skew-safe for hot IDs) and joined back on the unique row_seq.
+    aggregate (skew-safe for hot IDs) and joined back on the columns of ``key``,
+    which tell rows apart.
     The result does not depend on how files are batched, and re-applying the
     same files changes nothing.
     """
     mergeable = F.col("Deal_ID").isNotNull() & (F.col("Deal_ID") != "Unknown")
     winners = (cleaned.where(mergeable).groupBy("Deal_ID")
-               .agg(F.max_by("row_seq", F.struct("uploaded_at", "file_id")).alias("row_seq"))
-               .select("row_seq", F.lit(True).alias("_wins")))
-    return (cleaned.join(winners, "row_seq", "left")
+               .agg(F.max_by(F.struct(*key), F.struct("uploaded_at", "file_id")).alias("_row"))
+               .select("_row.*", F.lit(True).alias("_wins")))
+    return (cleaned.join(winners, list(key), "left")
             .where(~mergeable | F.col("_wins").isNotNull())
             .select(*DEALS_COLUMNS))
 
