@@ -11,16 +11,16 @@ import os
 import duckdb
 import pytest
 
-from dealscope.operators import (approximate_sql, churn_sql, cleaning_sql, marketing_sql, questions_sql,
+from dealscope.operators import (approximate_sql, churn_sql, cleaning_sql, history_sql, marketing_sql, questions_sql,
                                  replies_sql, sales_sql, segments_sql)
-from dealscope.plans import (agent, approximate, churn, ingest, marketing, replies, sales, segments,
+from dealscope.plans import (agent, approximate, churn, history, ingest, marketing, replies, sales, segments,
                              streaming)
 from dealscope.streaming import deals_sql
 from tests.helpers import same_rows
 
-SQL_MODULES = (approximate_sql, churn_sql, cleaning_sql, marketing_sql, questions_sql, replies_sql, sales_sql,
-               segments_sql, deals_sql)
-PLAN_MODULES = (agent, approximate, churn, ingest, marketing, replies, sales, segments, streaming)
+SQL_MODULES = (approximate_sql, churn_sql, cleaning_sql, history_sql, marketing_sql, questions_sql, replies_sql,
+               sales_sql, segments_sql, deals_sql)
+PLAN_MODULES = (agent, approximate, churn, history, ingest, marketing, replies, sales, segments, streaming)
 
 JOBS = {}
 STATEMENTS = {}
@@ -53,4 +53,4 @@ def test_query_matches_sql(spark, landing, name):
 
 
 def test_statements_found():
-    assert len(STATEMENTS) >= 59
+    assert len(STATEMENTS) >= 64
