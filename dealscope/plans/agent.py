@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dealscope.operators import agent
+from dealscope.operators import agent, question_reports
 from dealscope.plans.common import published_deals
 from dealscope.sources.landing import chat_turns
 
@@ -12,3 +12,8 @@ from dealscope.sources.landing import chat_turns
 def agent_analysis(spark: SparkSession, landing_dir: str) -> DataFrame:
     """A planned, data-backed report for every stored user question."""
     return agent.agent_analysis(published_deals(spark, landing_dir), chat_turns(spark, landing_dir))
+
+
+def agent_analysis_report(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """A report on the products that each stored question names, with the figures it asks for."""
+    return question_reports.agent_analysis_report(published_deals(spark, landing_dir), chat_turns(spark, landing_dir))
