@@ -42,6 +42,8 @@ BATCH, FAMILY = 100_000, 400_000
 # in a slice of texts, it is counted from LOCAL pieces on. At most 1 / SHARE keys are common.
 SHARE, COMMON, LOCAL = 1e-5, 2000, 16
 
+# Digests tell documents with the same id apart; 32 bits are enough for that and travel with every piece.
+_DIGEST = (1 << 32) - 1
 _BASE, _MIX = 0x9E3779B97F4A7C15, np.uint64(0xBF58476D1CE4E5B9)
 # Texts are hashed in steps; the lower bits of a mark tell places within a step apart.
 _STEP, _PLACE_BITS = 1 << 19, np.uint64(20)
@@ -270,7 +272,7 @@ def shared_pieces(docs: DataFrame, common: np.ndarray, groups: int) -> DataFrame
     """(id, digest, pieces): the pieces of each document whose key occurs elsewhere too, as packed PIECE records."""
     def search(batches):
         """Pieces with a key that the slice has once, packed by the group that counts it, and those with repeated keys, known to be shared."""
-        pack = zstandard.ZstdCompressor(level=1)
+        pack = zstandard.ZstdCompressor(level=3)
         for batch in batches:
             done = 0
             for texts in slices(batch["text"], SLICE_BYTES):
@@ -324,7 +326,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
 
     def search(batches):
         """Spans found within a slice, and the pieces that are left, packed by the group that indexes them."""
-        pack = zstandard.ZstdCompressor(level=1)
+        pack = zstandard.ZstdCompressor(level=3)
         for batch in batches:
             done = 0
             for texts in slices(batch["text"], SLICE_BYTES):
@@ -395,7 +397,7 @@ def mark_repeats(docs: DataFrame) -> DataFrame:
     document and get the same spans.
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    docs = docs.select("*", F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("id"), F.xxhash64("text").alias("digest"))
+    docs = docs.select("*", F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("id"), F.xxhash64("text").bitwiseAND(_DIGEST).alias("digest"))
     spans = repeated_spans(docs).groupBy("id", "digest").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
     return docs.join(spans, ["id", "digest"], "left").select("doc_id", "text", "spans")
 
