@@ -198,6 +198,15 @@ def pack(docs: DataFrame, tokenizer_path: str, size: int = SEQUENCE_TOKENS) -> t
     return pieces, place_pieces(pieces, size)
 
 
+def packed_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+    """(doc_id, piece, start, length, ids, sequence_id, offset) of every packed piece; ids are little-endian 32-bit integers.
+
+    The pieces of a sequence, in the order of their offsets, are what a model trains on.
+    """
+    pieces, places = pack(docs, tokenizer_path)
+    return pieces.join(places, ["row", "piece"]).select("doc_id", "piece", "start", "length", "ids", "sequence_id", "offset")
+
+
 def packed_checksums(docs: DataFrame) -> DataFrame:
     """(doc_id, piece, start, length, ids_crc32, sequence_id, offset) of every packed piece of ``docs``."""
     pieces, places = pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))

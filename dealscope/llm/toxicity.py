@@ -18,11 +18,13 @@ from dealscope.llm.tables import read_table
 # The model is fitted on this many labelled rows at most, dealt over shards that
 # learn side by side; everything else covers all rows.
 SAMPLE_ROWS = 40_000
-SHARD_ROWS = 5_000
+SHARD_BYTES = 16_000_000
 PASSES = 3
 ALPHA, BETA, L1, L2 = 4.0, 1.0, 3.0, 0.01
 SLICE_BYTES = 4_000_000
 FOLDS = 5
+# Bits of a feature that choose its place in the table of rough counts.
+_COUNT_BITS = 24
 
 # Bytes of words in lower case; 0 for what separates words.
 _WORD_BYTES = np.array([b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 0 for b in range(256)], np.uint64)
@@ -71,18 +73,31 @@ def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(rows), np.concatenate(found)
 
 
+def distinct_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """(row, feature), each feature once a row."""
+    row, feature = features(texts)
+    order = np.lexsort((feature, row))
+    row, feature = row[order], feature[order]
+    fresh = np.ones(len(row), bool)
+    fresh[1:] = (row[1:] != row[:-1]) | (feature[1:] != feature[:-1])
+    return row[fresh], feature[fresh]
+
+
 def train_shard(texts: pa.Array, labels: np.ndarray) -> dict[int, float]:
     """Weights learned from some labelled texts."""
-    rows, found, done = [], [], 0
+    # Repeats and features that share a place in this table are counted together, so a low
+    # count proves a feature rare; only the others are ever held for the whole shard.
+    mask, rough = np.uint64((1 << _COUNT_BITS) - 1), np.zeros(1 << _COUNT_BITS, np.int32)
+    for part in slices(texts, SLICE_BYTES):
+        np.add.at(rough, (features(part)[1] & mask).astype(np.int64), 1)
+    rows, found, done = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], 0
     for part in slices(texts, SLICE_BYTES):
-        row, feature = features(part)
-        order = np.lexsort((feature, row))
-        row, feature = row[order], feature[order]
-        fresh = np.ones(len(row), bool)
-        fresh[1:] = (row[1:] != row[:-1]) | (feature[1:] != feature[:-1])
-        rows.append(row[fresh] + done)
-        found.append(feature[fresh])
+        row, feature = distinct_features(part)
+        maybe = rough[(feature & mask).astype(np.int64)] > L1
+        rows.append(row[maybe] + done)
+        found.append(feature[maybe])
         done += len(part)
+    del rough
     rows, found = np.concatenate(rows), np.concatenate(found)
     # A gradient is below 1: in one pass, a feature of at most L1 texts keeps weight 0.
     # Such rare features are left out of all passes.
@@ -122,15 +137,18 @@ def train(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) ->
     """
     sample = labels.where("doc_id is not null and toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic")) \
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
-    shards = max(1, round(sample.count() / SHARD_ROWS))
     # The sample's ids and labels are bounded, so they can go to every task.
-    rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id") \
-        .select("text", F.col("toxic").cast("int").alias("toxic"), F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(shards)).alias("shard"))
+    rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    shards = max(1, round(size / SHARD_BYTES))
+    rows = rows.select("text", F.col("toxic").cast("int").alias("toxic"), F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(shards)).alias("shard"))
 
     def learn(table: pa.Table) -> pa.Table:
         texts = table.column("text").combine_chunks()
         texts = texts if isinstance(texts, pa.Array) else pa.concat_arrays(texts.chunks)
         found = train_shard(texts, table.column("toxic").to_numpy().astype(float))
+        del table, texts
+        pa.default_memory_pool().release_unused()
         return pa.table({"feature": pa.array(np.array(list(found), np.uint64).view(np.int64)), "weight": pa.array(list(found.values()), pa.float64())})
 
     learned = rows.groupBy("shard").applyInArrow(learn, "feature long, weight double") \
