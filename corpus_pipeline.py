@@ -1,13 +1,15 @@
 """From raw documents to packed training sequences.
 
 ``STAGES`` lists the steps in order. Each takes (spark, docs, data_dir) and
-returns the documents it keeps, with their columns; the last returns where each
-piece of them stands in the packed sequences. ``run`` writes every step's result
-under the shared checkpoint folder and reads it back for the next.
+returns the documents it keeps, with their columns; the last returns their token
+ids in pieces, with the place of each in the packed sequences. ``run`` writes every
+step's result under the shared checkpoint folder and reads it back for the next.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from dealscope.llm import decontamination, exact_dedup, packing, simhash, toxicity
@@ -36,7 +38,7 @@ def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: st
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The kept documents as token pieces packed into sequences."""
-    return packing.packed_checksums(docs)
+    return packing.packed_tokens(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
 STAGES = [
