@@ -1,7 +1,7 @@
 """Token ids in files compressed by Re-Pair grammars, readable from any position.
 
-The documents are sorted by id, encoded, and written in blocks of about a
-million tokens. In each block, frequent pairs of neighbouring ids are replaced
+The documents are sorted by id, encoded, and written in blocks of about 250,000
+tokens. In each block, frequent pairs of neighbouring ids are replaced
 by new symbols (nonterminals), again and again, until no pair is frequent. A
 block stores the rules, how many ids each one expands to, and what is left of
 the sequence, so a reader finds any position by adding up lengths and expands
@@ -32,7 +32,7 @@ from dealscope.llm.tables import read_table
 from dealscope.session import new_run_dir
 
 END_ID = 0
-BLOCK_TOKENS = 1_000_000
+BLOCK_TOKENS = 250_000
 MIN_PAIRS = 32  # a pair that occurs less often is not worth a rule
 ROUND_SHARE = 0.25  # a round replaces all pairs at least this frequent next to the most frequent one
 
@@ -44,26 +44,37 @@ def compress(ids: np.ndarray, min_pairs: int = MIN_PAIRS) -> tuple[int, np.ndarr
     """(terminals, rules, expansion sizes, symbols) of a sequence of ids."""
     terminals = int(ids.max()) + 1 if len(ids) else 0
     symbols, rules, sizes = ids.astype(np.int64), [], np.ones(terminals, np.int64)
-    while len(symbols) > 1:
-        pairs = symbols[:-1] << 32 | symbols[1:]
-        order = np.sort(pairs)
-        edges = np.flatnonzero(np.concatenate([[True], order[1:] != order[:-1], [True]]))
+    # A rare pair never becomes frequent, so after the first round only pairs
+    # that were frequent, or hold a new symbol, are counted.
+    open_ = np.ones(len(symbols), bool)
+    while len(places := np.flatnonzero(open_[:-1])):
+        pairs = symbols[places] << 32 | symbols[places + 1]
+        order = np.argsort(pairs)
+        ranked = pairs[order]
+        edges = np.flatnonzero(np.concatenate([[True], ranked[1:] != ranked[:-1], [True]]))
         counts = np.diff(edges)
-        least = max(min_pairs, int(counts.max() * ROUND_SHARE))
-        chosen = order[edges[:-1][counts >= least]]
-        if not len(chosen):
+        often = counts >= min_pairs
+        if not often.any():
             break
-        at = np.minimum(np.searchsorted(chosen, pairs), len(chosen) - 1)
-        found = np.flatnonzero(chosen[at] == pairs)
+        chosen = counts >= max(min_pairs, int(counts.max() * ROUND_SHARE))
+        # For each place: the new rule's number from 0, -1 for a frequent pair without one yet, -2 for a rare pair.
+        rule = np.empty(len(places), np.int32)
+        rule[order] = np.repeat(np.where(chosen, np.cumsum(chosen) - 1, often - 2).astype(np.int32), counts)
+        open_[places] = rule > -2
+        picked = np.flatnonzero(rule >= 0)
+        found, rule = places[picked], rule[picked]
         # Of matches that overlap in a row, every other one is replaced.
         starts = np.concatenate([[True], np.diff(found) > 1])
         run = found[np.flatnonzero(starts)][np.cumsum(starts) - 1]
-        found = found[(found - run) % 2 == 0]
-        symbols[found] = len(sizes) + at[found]
+        apart = (found - run) % 2 == 0
+        found, rule = found[apart], rule[apart]
+        symbols[found] = len(sizes) + rule
+        open_[found] = open_[np.maximum(found - 1, 0)] = True
         keep = np.ones(len(symbols), bool)
         keep[found + 1] = False
-        symbols = symbols[keep]
-        left, right = chosen >> 32, chosen & 0xFFFFFFFF
+        symbols, open_ = symbols[keep], open_[keep]
+        pairs = ranked[edges[:-1][chosen]]
+        left, right = pairs >> 32, pairs & 0xFFFFFFFF
         rules.append(np.stack([left, right], axis=1))
         sizes = np.concatenate([sizes, sizes[left] + sizes[right]])
     return terminals, np.concatenate(rules) if rules else np.zeros((0, 2), np.int64), sizes[terminals:], symbols
