@@ -46,3 +46,12 @@ SELECT CAST(coalesce(sum(Deal_Value_USD), 0) AS DECIMAL(28,2)) AS total_revenue,
        CAST(count(*) AS BIGINT) AS deals, CAST(coalesce(sum(Seats), 0) AS BIGINT) AS total_seats,
        CAST(count(*) FILTER (WHERE Churn_Risk = 'High') AS BIGINT) AS high_risk_deals
 FROM deals WHERE Fiscal_Year IN (2023, 2024) AND Region IN ('EMEA', 'APAC')""")
+
+CROSS_SELL_OFFERS_SQL = with_pipeline("""
+, owned AS (SELECT DISTINCT Customer_Name AS c, Product AS p FROM deals WHERE Deal_Stage = 'Closed Won' AND Customer_Name <> 'Unknown' AND Product <> 'Unknown'),
+shares AS (SELECT a.p, b.p AS q, count(*) / (SELECT count(*) FROM owned o WHERE o.p = a.p) AS share FROM owned a JOIN owned b ON a.c = b.c AND a.p <> b.p GROUP BY a.p, b.p),
+offers AS (
+  SELECT o.c, s.q, max(s.share) AS share, arg_min(o.p, (-s.share, o.p)) AS because_of
+  FROM owned o JOIN shares s ON o.p = s.p WHERE NOT EXISTS (SELECT 1 FROM owned h WHERE h.c = o.c AND h.p = s.q) GROUP BY o.c, s.q
+)
+SELECT c, q, row_number() OVER (PARTITION BY c ORDER BY share DESC, q), because_of, share FROM offers""").replace(")\n\n, owned", "),\nowned")

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dealscope.operators import display, questions, sales
+from dealscope.operators import display, offers, questions, sales
 from dealscope.plans.common import published_deals, write_tables
 
 # The dashboard selection used when none is given: fiscal years 2023 and 2024
@@ -144,6 +144,11 @@ def low_usage_watchlist(spark: SparkSession, landing_dir: str, max_hours: float
     return questions.low_usage_watchlist(published_deals(spark, landing_dir), max_hours, n)
 
 
+def cross_sell_offers(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Products that each customer lacks, likeliest first."""
+    return offers.cross_sell_offers(published_deals(spark, landing_dir))
+
+
 # The question the ask-data page answers when none is given: revenue per product.
 EXAMPLE_QUESTION_SQL = ("SELECT Product, SUM(Deal_Value_USD) AS revenue, COUNT(*) AS deals "
                         "FROM {deals} WHERE Product IS NOT NULL GROUP BY Product ORDER BY revenue DESC, Product")
