@@ -30,10 +30,12 @@ NUMBERS = OWN_NUMBERS + SHARED_NUMBERS + 1  # the last one stands for a place ou
 SIDE = 2
 HIDDEN = 16
 ROUNDS, RATE, BATCH = 2, 1.0, 128
-SCORE_BATCH = 512
+SCORE_BATCH = 128
 SLICE_BYTES = 2_000_000
 
-Weights = tuple[np.ndarray, np.ndarray, np.ndarray]  # embeddings, output layer, output bias
+LARGEST_POWER = 80  # exponentials up to here fit a 32-bit float, sums included
+
+Weights = tuple[np.ndarray, np.ndarray]  # embeddings, a row for each side place and number; output layer, its last row the bias
 
 
 class Vocabulary(NamedTuple):
@@ -83,49 +85,58 @@ def frequent_words(docs: DataFrame) -> Vocabulary:
 
 
 def numbered(texts: pa.Array, own: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(row, hash, number, numbers of the neighbours) of each word."""
+    """(row, hash, number, embedding rows of the neighbours) of each word."""
     row, words = word_hashes(texts)
     number = OWN_NUMBERS + words.view(np.int64) % SHARED_NUMBERS
     if len(own):
         at = np.minimum(np.searchsorted(own, words), len(own) - 1)
         number = np.where(own[at] == words, at, number)
-    around = np.full((len(words), 2 * SIDE), NUMBERS - 1)
+    around = np.empty((2 * SIDE, len(words)), np.int64)
+    around[:] = np.arange(1, 2 * SIDE + 1)[:, None] * NUMBERS - 1
     for gap in range(1, SIDE + 1):
         same = row[gap:] == row[:-gap]
-        around[gap:, SIDE - gap][same] = number[:-gap][same]
-        around[:-gap, SIDE + gap - 1][same] = number[gap:][same]
-    return row, words, number, around
+        for place, near, at in ((SIDE - gap, number[:-gap], slice(gap, None)), (SIDE + gap - 1, number[gap:], slice(None, -gap))):
+            around[place, at] = np.where(same, near, NUMBERS - 1) + place * NUMBERS
+    return row, words, number, np.ascontiguousarray(around.T)
+
 
+def _forward(weights: Weights, around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(hidden layer with a last column of ones, output) for some places.
 
-def _forward(weights: Weights, around: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(hidden layer, output, its exponential) for some places; the output is shifted so that its largest value is 0."""
-    embedding, output, bias = weights
-    hidden = np.tanh(sum(embedding[k].take(around[:, k], axis=0) for k in range(2 * SIDE)))
+    The output is shifted to a largest value of 0 only where its exponential could be too large.
+    """
+    embedding, output = weights
+    hidden = np.ones((len(around), HIDDEN + 1), np.float32)
+    np.tanh(sum(embedding.take(around[:, k], axis=0) for k in range(2 * SIDE)), out=hidden[:, :-1])
     logits = hidden @ output
-    logits += bias
-    logits -= logits.max(axis=1, keepdims=True)
-    return hidden, logits, np.exp(logits)
+    if np.abs(output).sum(axis=0).max() > LARGEST_POWER:
+        logits -= logits.max(axis=1, keepdims=True)
+    return hidden, logits
+
+
+_ONES = np.ones(NUMBERS, np.float32)  # a product with it adds up rows much faster than sum
 
 
 def log_probabilities(weights: Weights, number: np.ndarray, around: np.ndarray) -> np.ndarray:
     """Of the numbers at some places, given their neighbours."""
-    _, logits, powers = _forward(weights, around)
-    return logits[np.arange(len(number)), number] - np.log(powers.sum(axis=1))
+    _, logits = _forward(weights, around)
+    own = logits[np.arange(len(number)), number]
+    return own - np.log(np.exp(logits, out=logits) @ _ONES)
 
 
 def train_step(weights: Weights, number: np.ndarray, around: np.ndarray, rate: float = RATE) -> None:
     """One gradient step on the mean log-probability of the masked words, in place."""
-    embedding, output, bias = weights
-    hidden, _, slope = _forward(weights, around)
-    slope /= slope.sum(axis=1, keepdims=True)
-    slope[np.arange(len(number)), number] -= 1
-    slope *= rate / len(number)
-    back = (slope @ output.T) * (1 - hidden ** 2) * 8
+    embedding, output = weights
+    hidden, slope = _forward(weights, around)
+    np.exp(slope, out=slope)
+    step = np.float32(rate / len(number))
+    slope *= (step / (slope @ _ONES))[:, None]
+    slope[np.arange(len(number)), number] -= step
+    back = (slope @ output[:-1].T) * (1 - hidden[:, :-1] ** 2) * 8
     output -= hidden.T @ slope
-    bias -= slope.sum(axis=0)
     # Single values are subtracted much faster than rows.
-    places = ((around + np.arange(2 * SIDE) * NUMBERS).T[:, :, None] * HIDDEN + np.arange(HIDDEN)).ravel()
-    np.subtract.at(embedding.reshape(-1), places, np.tile(back.ravel(), 2 * SIDE))
+    places = (around * HIDDEN)[:, :, None] + np.arange(HIDDEN)
+    np.subtract.at(embedding.reshape(-1), places.ravel(), np.repeat(back[:, None], 2 * SIDE, axis=1).ravel())
 
 
 def targets(words: int, number_of_round: int, rounds: int) -> np.ndarray:
@@ -135,8 +146,8 @@ def targets(words: int, number_of_round: int, rounds: int) -> np.ndarray:
 
 def initial_weights(seed: int = 0) -> Weights:
     dice = np.random.default_rng(seed)
-    return (dice.normal(0, 0.1, (2 * SIDE, NUMBERS, HIDDEN)).astype(np.float32),
-            dice.normal(0, 0.1, (HIDDEN, NUMBERS)).astype(np.float32), np.zeros(NUMBERS, np.float32))
+    embedding, output = dice.normal(0, 0.1, (2 * SIDE * NUMBERS, HIDDEN)), dice.normal(0, 0.1, (HIDDEN, NUMBERS))
+    return embedding.astype(np.float32), np.append(output, np.zeros((1, NUMBERS)), axis=0).astype(np.float32)
 
 
 def _flat(weights: Weights) -> np.ndarray:
@@ -144,9 +155,8 @@ def _flat(weights: Weights) -> np.ndarray:
 
 
 def _shaped(flat: np.ndarray) -> Weights:
-    first, second = 2 * SIDE * NUMBERS * HIDDEN, HIDDEN * NUMBERS
-    return (flat[:first].reshape(2 * SIDE, NUMBERS, HIDDEN).copy(), flat[first:first + second].reshape(HIDDEN, NUMBERS).copy(),
-            flat[first + second:].copy())
+    first = 2 * SIDE * NUMBERS * HIDDEN
+    return flat[:first].reshape(-1, HIDDEN).copy(), flat[first:].reshape(-1, NUMBERS).copy()
 
 
 def train(docs: DataFrame, vocabulary: Vocabulary, rounds: int = ROUNDS) -> Weights:
