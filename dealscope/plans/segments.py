@@ -38,7 +38,8 @@ def _rule_clustered(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def _rule_segmented(spark: SparkSession, landing_dir: str) -> DataFrame:
-    clustered = _rule_clustered(spark, landing_dir)
+    # Naming the clusters and attaching the names both read the customers, so these are written once.
+    clustered = _rule_clustered(spark, landing_dir).checkpoint()
     names = segments.name_segments(segments.cluster_profile(clustered))
     return segments.attach_segments(clustered, names)
 

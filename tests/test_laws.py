@@ -87,3 +87,9 @@ def test_run_query_limits_rows_columns_and_places(spark, small_dir):
     assert out.count() == 10
     wide = run_query(spark, deals, lambda d: d.select((F.col("Usage_Hours_Per_Month") / 3).alias("u")))
     assert all(round(r.u, 2) == r.u for r in wide.collect())
+
+
+def test_segments_compute_customers_once(spark, small_dir):
+    """Customers are written before clusters are named; only the churn exposure reads deals again, once."""
+    for job, scans in ((segments.segment_summary, 0), (segments.segment_revenue, 0), (segments.customer_segments, 0), (segments.segment_churn_exposure, 1)):
+        assert _plan(job(spark, small_dir)).count("/deals]") == scans
