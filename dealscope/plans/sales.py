@@ -157,3 +157,8 @@ EXAMPLE_QUESTION_SQL = ("SELECT Product, SUM(Deal_Value_USD) AS revenue, COUNT(*
 def ask_data_query(spark: SparkSession, landing_dir: str, query: str = EXAMPLE_QUESTION_SQL) -> DataFrame:
     """A caller's query on the deals, capped at ten rows and five columns."""
     return questions.run_query(spark, published_deals(spark, landing_dir), query)
+
+
+def top_deals_table(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The twenty deals of highest value, ready to put into a report."""
+    return display.report_table(published_deals(spark, landing_dir))
