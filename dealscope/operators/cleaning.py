@@ -96,14 +96,17 @@ def first_rows(landed: DataFrame, with_digest: bool = False) -> DataFrame:
             .select("file_id", "_dkey", "_first.kept_row_seq", "_first._kept_hash"))
 
 
-def with_digest(landed: DataFrame) -> DataFrame:
-    """Landed rows with ``_digest`` of their business values, computed once per row."""
-    return landed.withColumn("_digest", _landed_digest())
+def with_digest(rows: DataFrame) -> DataFrame:
+    """``rows`` with ``_digest`` of their business values, computed once per row.
+
+    Added before the rows are shuffled, it spares the report their other columns.
+    """
+    return rows.withColumn("_digest", _landed_digest())
 
 
 def _landed_digest() -> Column:
-    """A SHA-256 digest of the business columns as landed (nulls distinguished)."""
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in BUSINESS_COLUMNS])), 256)
+    """A digest of the business columns as landed (nulls distinguished), in 16 bytes."""
+    return F.unhex(F.md5(F.to_json(F.struct(*[F.col(c) for c in BUSINESS_COLUMNS]))))
 
 
 def mark_kept(landed: DataFrame) -> DataFrame:
@@ -118,8 +121,9 @@ def mark_kept(landed: DataFrame) -> DataFrame:
 def dedup_report(landed: DataFrame) -> DataFrame:
     """Every landed row with the row that survives for it.
 
-    Columns: file_id, row_seq, Deal_ID (as landed), kept, kept_row_seq and
-    same_values (the row equals its kept row in every business column).
+    Columns: file_id, row_seq, Deal_ID (as landed), kept, kept_row_seq,
+    same_values (the row equals its kept row in every business column),
+    has_id (the file has a Deal_ID column) and uploaded_at.
     Files without a Deal_ID column keep every row.
     """
     firsts = first_rows(landed, with_digest=True).select(
@@ -135,9 +139,16 @@ def dedup_report(landed: DataFrame) -> DataFrame:
         kept_seq.alias("kept_row_seq"),
         F.when(has_id, (F.col("_digest") if "_digest" in landed.columns else _landed_digest())
                == F.col("_kept_hash")).otherwise(F.lit(True)).alias("same_values"),
+        has_id.alias("has_id"), "uploaded_at",
     )
 
 
+def kept_keys(report: DataFrame) -> DataFrame:
+    """file_id, row_seq, uploaded_at and cleaned Deal_ID (null if missing) of the kept rows of a dedup report."""
+    return report.where("kept").select(
+        "file_id", "row_seq", "uploaded_at", F.when(F.col("has_id"), null_missing_tokens(F.col("Deal_ID"))).alias("Deal_ID"))
+
+
 def parse_landed(df: DataFrame) -> DataFrame:
     """Add the parsed money, booking date and campaign cost of landed rows.
 
@@ -287,16 +298,15 @@ def parsed_booking_dates(rows: DataFrame) -> DataFrame:
                     parse_booking_date("Booking_Date").alias("booking_ts")))
 
 
-def clean_kept(landed: DataFrame, report: DataFrame) -> DataFrame:
-    """Cleaned kept rows, with ``_blanks``, ``uploaded_at`` and the raw money and date text.
+def clean_kept(landed: DataFrame, kept: DataFrame) -> DataFrame:
+    """Cleaned kept rows, with ``_blanks``, ``uploaded_at``, the raw money and date text and ``_published``.
 
-    ``report`` is :func:`dedup_report` output (possibly read back from
-    storage); kept rows are joined on the unique row_seq.
+    ``kept`` has row_seq and ``_published`` of the rows that stay. Landed rows
+    are already dealt out by row_seq, so the join moves only these two columns.
     """
-    kept = report.where("kept").select("row_seq")
-    rows = landed.join(kept, "row_seq", "left_semi").withColumns(
+    rows = landed.join(kept.select("row_seq", "_published"), "row_seq").withColumns(
         {"_money_raw": F.col("Deal_Value_USD"), "_date_raw": F.col("Booking_Date")})
-    return clean_columns(rows, keep=("_money_raw", "_date_raw"))
+    return clean_columns(rows, keep=("_money_raw", "_date_raw", "_published"))
 
 
 def summarize(catalog: DataFrame, report: DataFrame, cleaned: DataFrame) -> DataFrame:

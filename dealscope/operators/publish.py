@@ -10,25 +10,33 @@ from pyspark.sql import functions as F
 from dealscope.operators.cleaning import DEALS_COLUMNS, clean_uploads
 
 
+def mark_published(rows: DataFrame, key: Sequence[str] = ("row_seq",)) -> DataFrame:
+    """``rows`` with ``_published``: no later upload replaces the row.
+
+    Needs Deal_ID, uploaded_at, file_id and the columns of ``key``, which tell
+    rows apart. Files apply in (uploaded_at, file_id) order, so for each Deal_ID
+    other than 'Unknown' and null the row of the last file containing it wins.
+    The winner per Deal_ID is found with a partial ``max_by`` aggregate
+    (skew-safe for hot IDs) and joined back on ``key``.
+    """
+    mergeable = F.col("Deal_ID").isNotNull() & (F.col("Deal_ID") != "Unknown")
+    winners = (rows.where(mergeable).groupBy("Deal_ID")
+               .agg(F.max_by(F.struct(*key), F.struct("uploaded_at", "file_id")).alias("_row"))
+               .select("_row.*", F.lit(True).alias("_wins")))
+    return (rows.join(winners, list(key), "left")
+            .withColumn("_published", ~mergeable | F.col("_wins").isNotNull()).drop("_wins"))
+
+
 def merge_cleaned(cleaned: DataFrame, key: Sequence[str] = ("row_seq",)) -> DataFrame:
     """Upsert cleaned rows file by file, the latest upload winning per Deal_ID.
 
-    ``cleaned`` must carry ``uploaded_at``. Files apply in (uploaded_at,
-    file_id) order, so for each Deal_ID other than 'Unknown' and null the row
-    of the last file containing it wins; those rows are kept whole, never
-    merged. The winner per Deal_ID is found with a partial ``max_by``
-    aggregate (skew-safe for hot IDs) and joined back on the columns of ``key``,
-    which tell rows apart.
+    Winning rows are kept whole, never merged. Rows that carry ``_published``
+    already are not compared again; see :func:`mark_published` for the others.
     The result does not depend on how files are batched, and re-applying the
     same files changes nothing.
     """
-    mergeable = F.col("Deal_ID").isNotNull() & (F.col("Deal_ID") != "Unknown")
-    winners = (cleaned.where(mergeable).groupBy("Deal_ID")
-               .agg(F.max_by(F.struct(*key), F.struct("uploaded_at", "file_id")).alias("_row"))
-               .select("_row.*", F.lit(True).alias("_wins")))
-    return (cleaned.join(winners, list(key), "left")
-            .where(~mergeable | F.col("_wins").isNotNull())
-            .select(*DEALS_COLUMNS))
+    marked = cleaned if "_published" in cleaned.columns else mark_published(cleaned, key)
+    return marked.where("_published").select(*DEALS_COLUMNS)
 
 
 def merge_deals(files: DataFrame, sheets: DataFrame, rows: DataFrame) -> DataFrame:

@@ -38,24 +38,24 @@ def _run_ingest(spark: SparkSession, landing_dir: str) -> IngestTables:
     """Clean and publish once, writing each stage for the jobs that read it.
 
     The upload catalog (one row per file) is written first and read back, so
-    the many uses below scan a small table instead of re-deriving it. The
-    landed rows (replays dropped) are written once; the dedup report holds
-    key columns of every landed row; the cleaned table the kept rows; the
-    deals are merged from the written cleaned rows.
+    the many uses below scan a small table instead of re-deriving it. Which
+    rows stay and which are published is settled on key columns alone: the
+    dedup report holds those of every landed row. Whole rows are then shuffled
+    a single time, however many there are, to drop replays and the rows that
+    do not stay; the deals are a selection of the written cleaned rows.
     """
     land = Landing.load(spark, landing_dir)
     base = new_run_dir(spark, "ingest")
     tables = IngestTables(f"{base}/catalog", f"{base}/dedup_report", f"{base}/cleaned", f"{base}/deals")
     uploads.file_catalog(land.files, land.sheets).write.parquet(tables.catalog)
     catalog = spark.read.parquet(tables.catalog)
-    # The landed rows feed both the dedup report and the cleaned table; they
-    # are written once, with their digest, instead of being shuffled twice.
-    landed_dir = f"{base}/landed"
-    cleaning.with_digest(cleaning.landed_rows(land.files, land.sheets, land.rows, catalog)).write.parquet(landed_dir)
-    landed = spark.read.parquet(landed_dir)
-    cleaning.dedup_report(landed).write.parquet(tables.report)
-    report = spark.read.parquet(tables.report)
-    cleaning.clean_kept(landed, report).write.parquet(tables.cleaned)
+    landed = cleaning.landed_rows(land.files, land.sheets, cleaning.with_digest(land.rows), catalog)
+    # The report reads the keys twice; they are written once, without the other columns.
+    keys_dir = f"{base}/landed_keys"
+    landed.select("file_id", "row_seq", "uploaded_at", "_colmask", "Deal_ID", "_dkey", "_digest").write.parquet(keys_dir)
+    cleaning.dedup_report(spark.read.parquet(keys_dir)).write.parquet(tables.report)
+    kept = publish.mark_published(cleaning.kept_keys(spark.read.parquet(tables.report)))
+    cleaning.clean_kept(landed, kept).write.parquet(tables.cleaned)
     publish.merge_cleaned(spark.read.parquet(tables.cleaned)).write.parquet(tables.deals)
     return tables
 

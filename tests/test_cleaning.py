@@ -139,3 +139,19 @@ def test_cleaning_twice_changes_nothing(spark, landing):
     first = sorted((r.row_seq, r.Customer_Name, r.Region, r.Seats, r.Deal_Value_USD) for r in once.collect())
     second = sorted((r.row_seq, r.Customer_Name, r.Region, r.Seats, r.Deal_Value_USD) for r in twice.collect())
     assert first == second
+
+
+def test_whole_rows_are_shuffled_once(spark, landing):
+    """However large the tables are, only keys move again after landed rows are dealt out by row_seq."""
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        landed = cleaning.landed_rows(*landing)
+        report = cleaning.dedup_report(cleaning.landed_rows(landing[0], landing[1], cleaning.with_digest(landing[2]))).localCheckpoint()
+        kept = publish.mark_published(cleaning.kept_keys(report)).localCheckpoint()
+        deals = publish.merge_cleaned(cleaning.clean_kept(landed, kept))
+        shuffles = deals._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning(row_seq")
+        assert shuffles == 2, "one of the landed rows, one of the kept keys"
+        assert sorted(deals.collect()) == sorted(publish.merge_deals(*landing).collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
