@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from dealscope.operators import marketing, sales
+from dealscope.operators import history, marketing, sales
 from dealscope.plans import ingest, marketing as marketing_jobs, replies, sales as sales_jobs, segments
 from dealscope.plans.common import published_deals
 from tests.helpers import same_rows
@@ -93,3 +93,10 @@ def test_segments_compute_customers_once(spark, small_dir):
     """Customers are written before clusters are named; only the churn exposure reads deals again, once."""
     for job, scans in ((segments.segment_summary, 0), (segments.segment_revenue, 0), (segments.customer_segments, 0), (segments.segment_churn_exposure, 1)):
         assert _plan(job(spark, small_dir)).count("/deals]") == scans
+
+
+def test_a_renewal_is_looked_up_in_two_spans_at_most(spark):
+    days = spark.range(-800, 800).select(F.date_from_unix_date(F.col("id").cast("int")).alias("day"))
+    near = days.select(history.spans_near(F.col("day"), 90).alias("spans"),
+                       *[history.span_of(F.date_add("day", n), 90).alias(f"at{n}") for n in (-90, 0, 90)]).collect()
+    assert all(len(r.spans) <= 2 and {r["at-90"], r["at0"], r["at90"]} <= set(r.spans) for r in near)
