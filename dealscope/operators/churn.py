@@ -1,18 +1,17 @@
 """Churn risk: a random forest over won deals, its drivers and honest evaluation.
 
-Features are fitted with MLlib on the cluster; the driver holds only the
-model. Won means Deal_Stage exactly 'Closed Won'; the label is 1 when the
-recorded Churn_Risk is exactly 'High'.
+The forest grows on the cluster; the driver holds only its first splits. Won
+means Deal_Stage exactly 'Closed Won'; the label is 1 when the recorded
+Churn_Risk is exactly 'High'.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import StringIndexer, VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.feature import StringIndexer
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dealscope.operators.forest import Forest, fit_forest
 from dealscope.operators.ranking import global_position
 
 CATEGORICAL_FEATURES = ["Product", "License_Type", "Region", "Customer_Segment", "Industry"]
@@ -40,14 +39,8 @@ RISK_PLAYBOOK = [
 
 NUM_TREES = 100
 SEED = 42
-# Tree depth. Unpruned trees (Spark allows 30) memorise the training rows;
-# depth 12 already agrees with the recorded label on over 90% of won deals
-# and fits about four times faster, since the node count grows with depth.
+# Levels of a tree, which is practically an unpruned one.
 MAX_DEPTH = 30
-# Memory for split statistics per pass: a larger budget splits more nodes
-# of the 100 trees per pass over the data (1 GB cut fitting time by a fifth
-# against Spark's 256 MB default, with identical trees).
-TREE_MEMORY_MB = 1024
 
 
 def won_deals(deals: DataFrame) -> DataFrame:
@@ -75,7 +68,7 @@ def churn_training_set(won: DataFrame) -> DataFrame:
 
 def check_trainable(training: DataFrame) -> None:
     """Fail clearly unless there are won rows of both label classes."""
-    row = training.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("label").alias("classes")).first()
+    row = training.where("label is not null").agg(F.count(F.lit(1)).alias("n"), F.count_distinct("label").alias("classes")).first()
     if row["n"] == 0:
         raise ValueError("No won deals (Deal_Stage 'Closed Won') to train the churn model on")
     if row["classes"] < 2:
@@ -83,32 +76,25 @@ def check_trainable(training: DataFrame) -> None:
 
 
 def fit_churn_model(training: DataFrame, num_trees: int = NUM_TREES, max_depth: int = MAX_DEPTH,
-                    seed: int = SEED) -> PipelineModel:
-    """Random forest (Gini, bootstrap, square-root feature subsets) on all training rows."""
+                    seed: int = SEED) -> Forest:
+    """Random forest (Gini, bootstrap, square-root feature subsets) on all training rows.
+
+    Rows without a label are not learned from, but can be scored.
+    """
     check_trainable(training)
-    # Tree statistics are aggregated per partition; spread the rows over every core.
-    cores = training.sparkSession.sparkContext.defaultParallelism
-    if training.rdd.getNumPartitions() < cores:
-        training = training.repartition(cores)
-    assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    forest = RandomForestClassifier(numTrees=num_trees, maxDepth=max_depth, seed=seed, impurity="gini",
-                                    featureSubsetStrategy="sqrt", bootstrap=True, labelCol="label",
-                                    featuresCol="features", maxBins=32, cacheNodeIds=True,
-                                    maxMemoryInMB=TREE_MEMORY_MB)
-    return Pipeline(stages=[assembler, forest]).fit(training)
-
-
-def score_churn(model: PipelineModel, training: DataFrame) -> DataFrame:
+    return fit_forest(training, FEATURES, trees=num_trees, levels=max_depth, seed=seed)
+
+
+def score_churn(model: Forest, training: DataFrame) -> DataFrame:
     """Predicted 0/1 churn flag per row (``Churn_Predicted``)."""
-    return (model.transform(training)
+    return (model.score(training)
             .select("row_seq", "Deal_ID", "Customer_Name",
-                    F.col("prediction").cast("int").alias("Churn_Predicted"), "label"))
+                    (F.col("score") > 0.5).cast("int").alias("Churn_Predicted"), "label"))
 
 
-def churn_drivers(spark: SparkSession, model: PipelineModel) -> DataFrame:
+def churn_drivers(spark: SparkSession, model: Forest) -> DataFrame:
     """The forest's impurity importances under readable names, largest first (eight rows)."""
-    importances = model.stages[-1].featureImportances.toArray()
-    rows = [(FEATURE_LABELS[f], float(v)) for f, v in zip(FEATURES, importances)]
+    rows = [(FEATURE_LABELS[f], float(v)) for f, v in zip(FEATURES, model.importances)]
     table = spark.createDataFrame(rows, "Feature string, Importance double")
     from dealscope.operators.sales import number_rows
     return number_rows(table, F.col("Importance").desc(), F.col("Feature").asc())
@@ -153,19 +139,20 @@ def high_risk_accounts(flagged: DataFrame) -> DataFrame:
                          "License_Type", "Churn_Risk", "Seats")
 
 
-def holdout_split(training: DataFrame, test_percent: int = 20) -> tuple[DataFrame, DataFrame]:
-    """(train, test) split by a hash of Deal_ID, so rows of one Deal_ID stay together."""
-    bucket = F.pmod(F.xxhash64(F.coalesce(F.col("Deal_ID"), F.lit(""))), F.lit(100))
-    return training.where(bucket >= test_percent), training.where(bucket < test_percent)
+def held_out(test_percent: int = 20) -> Column:
+    """Whether a row is for testing, by a hash of Deal_ID, so rows of one Deal_ID stay together."""
+    return F.pmod(F.xxhash64(F.coalesce(F.col("Deal_ID"), F.lit(""))), F.lit(100)) < test_percent
 
 
 def evaluate_churn(training: DataFrame, test_percent: int = 20, num_trees: int = NUM_TREES,
                    max_depth: int = MAX_DEPTH, seed: int = SEED) -> DataFrame:
     """Held-out confusion counts and accuracy of the churn forest (one row)."""
-    train, test = holdout_split(training, test_percent)
-    model = fit_churn_model(train, num_trees=num_trees, max_depth=max_depth, seed=seed)
-    scored = model.transform(test).select(F.col("prediction").cast("int").alias("p"),
-                                          F.col("label").cast("int").alias("y"))
+    tested = held_out(test_percent)
+    # The forest scores the test rows while it grows; their labels are hidden from it.
+    model = fit_churn_model(training.withColumn("label", F.when(~tested, F.col("label"))),
+                            num_trees=num_trees, max_depth=max_depth, seed=seed)
+    scored = score_churn(model, training.where(tested)).select(F.col("Churn_Predicted").alias("p"),
+                                                               F.col("label").cast("int").alias("y"))
     counts = scored.agg(
         F.count(F.lit(1)).alias("test_rows"),
         F.count_if((F.col("p") == 1) & (F.col("y") == 1)).alias("tp"),
