@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from dealscope.operators import forest
+from dealscope.operators import churn, forest
 
 
 def made_up(count: int, seed: int = 1) -> list[tuple]:
@@ -29,3 +29,12 @@ def test_trees_are_complete_and_score_rows_without_label(spark, monkeypatch, bra
     assert sum((r.score > 0.5) == r.truth for r in known) >= 0.97 * len(known)
     assert sum((r.score > 0.5) == r.truth for r in unseen) >= 0.93 * len(unseen)
     assert abs(sum(model.importances) - 1) < 1e-9 and model.importances[2] < min(model.importances[:2])
+
+
+def test_drivers_need_no_tree_on_the_driver(spark):
+    rows = spark.createDataFrame(made_up(500), "row_seq long, a double, b double, noise double, label double")
+    features = rows.select("row_seq", "label", *[F.col("a" if c == "Seats" else "noise").alias(c) for c in churn.FEATURES])
+    model = churn.fit_churn_model(features, num_trees=5)
+    drivers = churn.churn_drivers(spark, model).collect()
+    assert len(drivers) == 8 and drivers[0].Feature == "Number of Seats"
+    assert not any(hasattr(model, name) for name in ("trees", "stages"))
