@@ -38,3 +38,15 @@ def test_drivers_need_no_tree_on_the_driver(spark):
     drivers = churn.churn_drivers(spark, model).collect()
     assert len(drivers) == 8 and drivers[0].Feature == "Number of Seats"
     assert not any(hasattr(model, name) for name in ("trees", "stages"))
+
+
+def test_test_rows_are_hidden_from_the_forest(spark):
+    """Labels that nothing explains can be learned by heart, but not guessed for test rows."""
+    dice = random.Random(3)
+    rows = [(n, f"D{n}", "made up", float(dice.random() < 0.5), *[dice.random() for _ in churn.FEATURES]) for n in range(3000)]
+    training = spark.createDataFrame(rows, f"row_seq long, Deal_ID string, Customer_Name string, label double, {', '.join(f'{c} double' for c in churn.FEATURES)}")
+    result = churn.evaluate_churn(training, num_trees=20).first()
+    assert result.test_rows == training.where(churn.held_out()).count() > 450
+    assert 0.4 < result.accuracy < 0.6
+    scored = churn.score_churn(churn.fit_churn_model(training, num_trees=20), training)
+    assert scored.where(F.col("Churn_Predicted") == F.col("label")).count() > 2800
