@@ -56,6 +56,16 @@ def column_mask(columns: Column) -> Column:
     return mask
 
 
+# Whole landed rows that one task sorts: some 25 MB, which never have to leave memory.
+ROWS_PER_TASK = 50_000
+
+
+def dealt_out(rows: DataFrame) -> DataFrame:
+    """``rows`` in parts by row_seq, as many as keep each part small, however many rows there are."""
+    parts = rows.count() // ROWS_PER_TASK + 1
+    return rows.repartition(max(parts, min(rows.sparkSession.sparkContext.defaultParallelism, 4 * parts)), "row_seq")
+
+
 def landed_rows(files: DataFrame, sheets: DataFrame, rows: DataFrame,
                 catalog: DataFrame | None = None) -> DataFrame:
     """Landed rows of cleanable accepted files, each ``row_seq`` once.
@@ -74,7 +84,7 @@ def landed_rows(files: DataFrame, sheets: DataFrame, rows: DataFrame,
     # join is then a broadcast when the sheet table is small (checked by a
     # count), or a sort-merge join whose hot sheets adaptive execution splits.
     per_sheet = broadcast_if_small(sheets.select("sheet_id", "file_id").join(catalog, "file_id"))
-    return (rows.repartition("row_seq").dropDuplicates(["row_seq"])
+    return (dealt_out(rows).dropDuplicates(["row_seq"])
             .join(per_sheet, "sheet_id")
             .withColumn("_dkey", null_missing_tokens(F.col("Deal_ID"))))
 

@@ -6,6 +6,7 @@ import datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from dealscope.operators import cleaning, publish, uploads
 
@@ -155,3 +156,9 @@ def test_whole_rows_are_shuffled_once(spark, landing):
         assert sorted(deals.collect()) == sorted(publish.merge_deals(*landing).collect())
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_parts_of_landed_rows_do_not_grow_with_the_table(spark, monkeypatch):
+    monkeypatch.setattr(cleaning, "ROWS_PER_TASK", 100)
+    parts = cleaning.dealt_out(spark.range(5000).withColumnRenamed("id", "row_seq")).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in parts) == 5000 and max(r["count"] for r in parts) < 200
