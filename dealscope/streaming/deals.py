@@ -34,6 +34,9 @@ from dealscope.operators.joins import broadcast_if_small
 from dealscope.session import new_run_dir, tune_for_jobs
 
 TABLES = ("deals", "months", "funnel", "customers", "pending")
+# What the rollups read of a changed deal.
+ROLLUP_COLUMNS = ("Booking_Date", "Deal_Value_USD", "Deal_Status", "Impressions", "Clicks", "Leads_Generated", "Customer_Name",
+                  "Deal_ID", "Seats", "Usage_Hours_Per_Month")
 
 
 def _merge_key() -> Column:
@@ -104,7 +107,7 @@ def _committed_epochs(spark: SparkSession, table_dir: str) -> list[int]:
     return sorted(epochs)
 
 
-def _deltas(old: DataFrame | None, new_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _deltas(old: DataFrame, new_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(next deals state, signed changes) after upserting ``new_rows`` into ``old``.
 
     Only keys the batch touches are re-contested: the state is split by a
@@ -112,8 +115,6 @@ def _deltas(old: DataFrame | None, new_rows: DataFrame) -> tuple[DataFrame, Data
     broadcast by adaptive execution), so the aggregation and the change
     detection grow with the batch, not with the state.
     """
-    if old is None:
-        return new_rows, new_rows.withColumn("_sign", F.lit(1))
     keys = new_rows.select("_key")
     old_hit = old.join(keys, "_key", "left_semi")
     old_rest = old.join(keys, "_key", "left_anti")
@@ -187,6 +188,29 @@ def unregistered(files: DataFrame, sheets: DataFrame, rows: DataFrame) -> DataFr
     return rows.join(broadcast_if_small(known), "sheet_id", "left_anti").select(*rows.columns).dropDuplicates(["row_seq"])
 
 
+def _kept(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once and read back."""
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _upsert_deals(spark: SparkSession, state: StreamState, new_rows: DataFrame, epoch: int) -> DataFrame:
+    """Write the deals after ``new_rows``; returns the signed changes, with the columns of the rollups only.
+
+    Everything that is read more than once is read from Parquet, which gives each
+    reader just its columns. The first rows of a stream are its deals as they
+    are, so they are written a single time.
+    """
+    old, version = state.latest(spark, "deals", before=epoch), state.version_dir("deals", epoch)
+    if old is None:
+        new_rows.write.mode("overwrite").parquet(version)
+        return spark.read.schema(new_rows.schema).parquet(version).select(*ROLLUP_COLUMNS, F.lit(1).alias("_sign"))
+    deals, changes = _deltas(old, _kept(new_rows, "stream-rows"))
+    deals.write.mode("overwrite").parquet(version)
+    return _kept(changes.select(*ROLLUP_COLUMNS, "_sign"), "stream-changes")
+
+
 def upsert_batch(spark: SparkSession, state: StreamState, files: DataFrame, sheets: DataFrame,
                  batch: DataFrame, epoch: int) -> None:
     """Apply one micro-batch: upsert deals and apply the signed changes to the rollups."""
@@ -196,12 +220,7 @@ def upsert_batch(spark: SparkSession, state: StreamState, files: DataFrame, shee
     # Written before the upsert reads the catalog: a sheet that is registered in
     # between then has its rows in both places, which changes nothing, not in neither.
     unregistered(files, sheets, batch).write.mode("overwrite").parquet(state.version_dir("pending", epoch))
-    new_rows = candidates(files, sheets, batch).checkpoint(eager=True)
-    old = state.latest(spark, "deals", before=epoch)
-    deals, changes = _deltas(old, new_rows)
-    deals.write.mode("overwrite").parquet(state.version_dir("deals", epoch))
-    # The written version is the source of the changes from here on.
-    changes = changes.checkpoint(eager=True)
+    changes = _upsert_deals(spark, state, candidates(files, sheets, batch), epoch)
     rollups = {
         "months": _apply_months(state.latest(spark, "months", before=epoch), changes),
         "funnel": _apply_funnel(state.latest(spark, "funnel", before=epoch), changes),

@@ -81,3 +81,20 @@ def test_rows_wait_for_their_sheet(spark, small_dir, scratch_dir):
     assert same_rows(stream.published(spark, state).collect(), expected.collect())
     assert same_rows(stream.funnel(spark, state).collect(), marketing.marketing_funnel(expected).collect())
     assert same_rows(stream.customer_features(spark, state).collect(), segments.customer_features(expected).collect())
+
+
+def test_first_rows_are_written_once(spark, small_dir, scratch_dir):
+    """The first deals of a stream are the source of its rollups; no further copy of the rows is kept."""
+    landed = Landing.load(spark, small_dir)
+    state = stream.StreamState(os.path.join(scratch_dir, "first-state"))
+
+    def copies() -> set[str]:
+        # The folder of the Spark checkpoints, and the shared folder it lies in.
+        own = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+        return {os.path.join(base, name) for base in (own, os.path.dirname(own)) if os.path.isdir(base) for name in os.listdir(base)
+                if name.startswith(("rdd-", "stream-"))}
+
+    before = copies()
+    stream.upsert_batch(spark, state, landed.files, landed.sheets, landed.rows, 0)
+    assert copies() == before
+    assert state.latest(spark, "deals").count() > 0 and state.latest(spark, "customers").count() > 0
