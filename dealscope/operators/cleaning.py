@@ -96,7 +96,7 @@ def first_rows(landed: DataFrame, with_digest: bool = False) -> DataFrame:
     one group. One row per group: file_id, _dkey, kept_row_seq and, when asked,
     _kept_hash (a digest of the kept row's business values as landed).
     """
-    grouped = landed.where(file_has("Deal_ID")).groupBy("file_id", "_dkey")
+    grouped = landed.where(file_has("Deal_ID")).groupBy("file_id", null_missing_tokens(F.col("Deal_ID")).alias("_dkey"))
     if not with_digest:
         return grouped.agg(F.min("row_seq").alias("kept_row_seq"))
     digest = F.col("_digest") if "_digest" in landed.columns else _landed_digest()
@@ -140,7 +140,7 @@ def dedup_report(landed: DataFrame) -> DataFrame:
         F.col("file_id").alias("_f_file"), F.col("_dkey").alias("_f_dkey"), "kept_row_seq", "_kept_hash")
     # Missing Deal_IDs form one group, so the key match is null-safe.
     joined = landed.join(firsts, (F.col("file_id") == F.col("_f_file"))
-                         & F.col("_dkey").eqNullSafe(F.col("_f_dkey")), "left")
+                         & null_missing_tokens(F.col("Deal_ID")).eqNullSafe(F.col("_f_dkey")), "left")
     has_id = file_has("Deal_ID")
     kept_seq = F.when(has_id, F.col("kept_row_seq")).otherwise(F.col("row_seq"))
     return joined.select(
@@ -309,14 +309,16 @@ def parsed_booking_dates(rows: DataFrame) -> DataFrame:
 
 
 def clean_kept(landed: DataFrame, kept: DataFrame) -> DataFrame:
-    """Cleaned kept rows, with ``_blanks``, ``uploaded_at``, the raw money and date text and ``_published``.
+    """Cleaned kept rows, with ``_blanks``, ``uploaded_at``, money and date text that can't be read, and ``_published``.
 
     ``kept`` has row_seq and ``_published`` of the rows that stay. Landed rows
     are already dealt out by row_seq, so the join moves only these two columns.
     """
     rows = landed.join(kept.select("row_seq", "_published"), "row_seq").withColumns(
         {"_money_raw": F.col("Deal_Value_USD"), "_date_raw": F.col("Booking_Date")})
-    return clean_columns(rows, keep=("_money_raw", "_date_raw", "_published"))
+    cleaned = clean_columns(rows, keep=("_money_raw", "_date_raw", "_published", "_money", "_booked"))
+    return cleaned.withColumns({"_money_raw": F.when(F.col("_money").isNull(), F.col("_money_raw")),
+                                "_date_raw": F.when(F.col("_booked").isNull(), F.col("_date_raw"))}).drop("_money", "_booked")
 
 
 def summarize(catalog: DataFrame, report: DataFrame, cleaned: DataFrame) -> DataFrame:
@@ -336,7 +338,7 @@ def summarize(catalog: DataFrame, report: DataFrame, cleaned: DataFrame) -> Data
 
 
 def failures_of(cleaned: DataFrame) -> DataFrame:
-    """Parse failures of cleaned rows that carry their raw money and date text."""
+    """Parse failures of cleaned rows that carry the money and date text that can't be read."""
     parts = []
     for name, raw_col, parsed in [("Deal_Value_USD", "_money_raw", parse_money),
                                   ("Booking_Date", "_date_raw", parse_booking_date)]:

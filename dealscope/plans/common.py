@@ -18,10 +18,12 @@ class IngestTables:
 
     catalog: str
     report: str
-    cleaned: str
-    deals: str
+    cleaned: str  # with a mark on the published rows, which are the deals
 
 
+# Of the tables that an ingest run writes: they are large, and zstd makes them smaller than Spark's default.
+COMPRESSION = "zstd"
+
 # Ingest runs of this process: (application, landing folder) ->
 # (fingerprint of the landing files, written outputs).
 _INGESTS: dict[tuple[str, str], tuple[tuple, IngestTables]] = {}
@@ -42,21 +44,22 @@ def _run_ingest(spark: SparkSession, landing_dir: str) -> IngestTables:
     rows stay and which are published is settled on key columns alone: the
     dedup report holds those of every landed row. Whole rows are then shuffled
     a single time, however many there are, to drop replays and the rows that
-    do not stay; the deals are a selection of the written cleaned rows.
+    do not stay. The deals are the marked ones of the written cleaned rows and
+    are not written again.
     """
     land = Landing.load(spark, landing_dir)
     base = new_run_dir(spark, "ingest")
-    tables = IngestTables(f"{base}/catalog", f"{base}/dedup_report", f"{base}/cleaned", f"{base}/deals")
+    tables = IngestTables(f"{base}/catalog", f"{base}/dedup_report", f"{base}/deals")
     uploads.file_catalog(land.files, land.sheets).write.parquet(tables.catalog)
     catalog = spark.read.parquet(tables.catalog)
     landed = cleaning.landed_rows(land.files, land.sheets, cleaning.with_digest(land.rows), catalog)
     # The report reads the keys twice; they are written once, without the other columns.
     keys_dir = f"{base}/landed_keys"
-    landed.select("file_id", "row_seq", "uploaded_at", "_colmask", "Deal_ID", "_dkey", "_digest").write.parquet(keys_dir)
-    cleaning.dedup_report(spark.read.parquet(keys_dir)).write.parquet(tables.report)
+    keys = landed.select("file_id", "row_seq", "uploaded_at", "_colmask", "Deal_ID", "_digest")
+    keys.write.parquet(keys_dir, compression=COMPRESSION)
+    cleaning.dedup_report(spark.read.parquet(keys_dir)).write.parquet(tables.report, compression=COMPRESSION)
     kept = publish.mark_published(cleaning.kept_keys(spark.read.parquet(tables.report)))
-    cleaning.clean_kept(landed, kept).write.parquet(tables.cleaned)
-    publish.merge_cleaned(spark.read.parquet(tables.cleaned)).write.parquet(tables.deals)
+    cleaning.clean_kept(landed, kept).write.parquet(tables.cleaned, compression=COMPRESSION)
     return tables
 
 
@@ -93,4 +96,4 @@ def write_tables(tables: dict[str, DataFrame], output_dir: str) -> dict[str, str
 
 def published_deals(spark: SparkSession, landing_dir: str, refresh: bool = False) -> DataFrame:
     """The deals every analysis reads: cleaned files merged in upload order."""
-    return spark.read.parquet(ingest_tables(spark, landing_dir, refresh).deals)
+    return publish.merge_cleaned(spark.read.parquet(ingest_tables(spark, landing_dir, refresh).cleaned))

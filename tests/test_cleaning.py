@@ -9,6 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from dealscope.operators import cleaning, publish, uploads
+from dealscope.plans import ingest
+from dealscope.plans.common import published_deals
 
 FILE_COLS = "file_id bigint, file_name string, uploaded_at timestamp, uploaded_by string, byte_size bigint"
 SHEET_COLS = "sheet_id bigint, file_id bigint, sheet_index bigint, sheet_name string, header array<string>"
@@ -162,3 +164,16 @@ def test_parts_of_landed_rows_do_not_grow_with_the_table(spark, monkeypatch):
     monkeypatch.setattr(cleaning, "ROWS_PER_TASK", 100)
     parts = cleaning.dealt_out(spark.range(5000).withColumnRenamed("id", "row_seq")).groupBy(F.spark_partition_id()).count().collect()
     assert sum(r["count"] for r in parts) == 5000 and max(r["count"] for r in parts) < 200
+
+
+def test_deals_are_not_written_beside_the_cleaned_rows(spark, small_dir):
+    files = ingest.clean_uploads(spark, small_dir).inputFiles()
+    assert files and sorted(published_deals(spark, small_dir).inputFiles()) == sorted(files)
+
+
+def test_only_unreadable_money_and_dates_are_kept_as_text(spark, landing):
+    landed = cleaning.landed_rows(*landing)
+    kept = publish.mark_published(cleaning.kept_keys(cleaning.dedup_report(landed)))
+    cleaned = cleaning.clean_kept(landed, kept).localCheckpoint()
+    assert cleaned.where("_date_raw is not null and Booking_Date is not null").count() == 0
+    assert sorted(cleaning.failures_of(cleaned).collect()) == sorted(cleaning.parse_failures(*landing).collect())
