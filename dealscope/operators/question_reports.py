@@ -36,6 +36,7 @@ TOTAL = ("sales_kpis", "Revenue in total", "Ask about a product, region or custo
 
 _LABELS = ["Region", "Customer_Segment", "Marketing_Channel", "License_Type", "Customer_Name"]
 _SETS = [*([label] for label in _LABELS), ["Fiscal_Year", "Quarter"], []]
+_KEYS = ["Product", *_LABELS, "Fiscal_Year", "Quarter"]
 
 
 def _partial_sums(deals: DataFrame) -> DataFrame:
@@ -43,16 +44,15 @@ def _partial_sums(deals: DataFrame) -> DataFrame:
     value, conversion, won = F.col("Deal_Value_USD"), F.col("Deal_Status") == "Closed Won", F.col("Deal_Stage") == "Closed Won"
     listed = F.col("License_Type").isin("Subscription", "Perpetual")
     watched = F.struct(value, (-F.col("row_seq")).alias("order"), F.col("Customer_Name").alias("label"))
-    keys = ["Product", *_LABELS, "Fiscal_Year", "Quarter"]
     # Grouping keys are null outside their set, so what is measured is computed first.
-    rows = deals.select(*keys, value.alias("v"), F.when(conversion, value).alias("v_won"), F.when(won & (F.col("Churn_Risk") == "High"), value).alias("v_risk"),
+    rows = deals.select(*_KEYS, value.alias("v"), F.when(conversion, value).alias("v_won"), F.when(won & (F.col("Churn_Risk") == "High"), value).alias("v_risk"),
                         F.when(F.col("License_Type") == "Subscription", value).alias("v_subscription"), F.coalesce(listed, F.lit(False)).cast("int").alias("n_listed"),
                         F.coalesce(conversion, F.lit(False)).cast("int").alias("n_won"), "Campaign_Cost", "Leads_Generated",
                         F.when(won & (F.col("Usage_Hours_Per_Month") < 100), watched).alias("watched"))
     sums = {c: F.sum(c) for c in ("v", "v_won", "v_risk", "v_subscription", "n_listed", "n_won", "Campaign_Cost", "Leads_Generated")} | {"n": F.count("*"), "watched": F.max("watched")}
-    found = rows.groupingSets([["Product", *some] for some in _SETS], *keys).agg(F.grouping_id().alias("set"), *[f.alias(c) for c, f in sums.items()])
+    found = rows.groupingSets([["Product", *some] for some in _SETS], *_KEYS).agg(F.grouping_id().alias("set"), *[f.alias(c) for c, f in sums.items()])
     # A bit of the grouping id is set for each key that the row is not grouped by.
-    ids = {sum(1 << n for n, key in enumerate(reversed(keys)) if key not in ("Product", *some)): k for k, some in enumerate(_SETS)}
+    ids = {sum(1 << n for n, key in enumerate(reversed(_KEYS)) if key not in ("Product", *some)): k for k, some in enumerate(_SETS)}
     place = F.lit(None).cast("int")
     for bits, k in ids.items():
         place = F.when(F.col("set") == bits, F.lit(k)).otherwise(place)
@@ -134,10 +134,12 @@ def agent_analysis_report(deals: DataFrame, turns: DataFrame) -> DataFrame:
         .select("turn_id", "session_id", "question", F.array_sort(F.filter("known", lambda p: F.contains(text, F.lower(p)))).alias("products"),
                 F.when(F.size(named) > 0, named).otherwise(F.array(F.lit(TOTAL[0]))).alias("steps"))
     selections = questions.select("products").distinct()
-    # Each selection is joined with the sums of its own products, the empty one with all.
-    chosen = broadcast_if_small(selections.select("products", F.explode("products").alias("Product")))
-    everything = sums.crossJoin(F.broadcast(selections.where(F.size("products") == 0)))
-    figures = step_figures(sums.join(chosen, "Product").unionByName(everything))
+    # Each selection is joined with the sums of its own products, the empty one with all, also those without a product.
+    every = F.array_append("known", F.lit(None).cast("string"))
+    chosen = broadcast_if_small(selections.crossJoin(F.broadcast(known))
+                                .select("products", F.explode(F.when(F.size("products") == 0, every).otherwise(F.col("products"))).alias("chosen")))
+    # Sums of the same customer, region and so on are brought together first, so selections add no rows to the shuffle.
+    figures = step_figures(sums.repartition(*_KEYS[1:]).join(chosen, F.col("Product").eqNullSafe(F.col("chosen"))))
     rows = questions.join(broadcast_if_small(figures), "products", "left")
 
     def told(step: str, sentence: str, advice: str) -> Column:

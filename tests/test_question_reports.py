@@ -68,3 +68,10 @@ def test_no_deals(spark, small_dir):
     deals = published_deals(spark, small_dir).limit(0)
     turns = spark.createDataFrame([(1, 1, "question", "Revenue?")], "turn_id long, session_id long, kind string, text string")
     assert [r.steps for r in question_reports.agent_analysis_report(deals, turns).collect()] == [["sales_kpis"]]
+
+
+def test_selections_add_no_rows_to_the_shuffle(spark, small_dir):
+    """Sums are shuffled before they are repeated for each selection of products that the questions make."""
+    for query in (agent.agent_analysis_report,):
+        plan = query(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+        assert not [line for line in plan.splitlines() if "Exchange hashpartitioning(products" in line and "Customer_Name" in line]
