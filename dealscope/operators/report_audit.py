@@ -78,8 +78,9 @@ def audit_report_metrics(runs: DataFrame, deals: DataFrame) -> DataFrame:
     selections = asked.select("products", "regions").distinct().crossJoin(F.broadcast(cells)) \
         .select("products", "regions", F.explode(F.filter("cells", lambda c: inside("products", c["Product"]) & inside("regions", c["Region"]))).alias("cell")) \
         .select("products", "regions", F.col("cell.Product").alias("p"), F.col("cell.Region").alias("r"))
-    # Customers are counted once per selection, whatever they bought.
-    figures = parts.join(broadcast_if_small(selections), F.col("Product").eqNullSafe(F.col("p")) & F.col("Region").eqNullSafe(F.col("r"))) \
+    # Customers are counted once per selection, whatever they bought. Each customer's
+    # sums are brought together first, so selections add no rows to the shuffle.
+    figures = parts.repartition("Customer_Name").join(broadcast_if_small(selections), F.col("Product").eqNullSafe(F.col("p")) & F.col("Region").eqNullSafe(F.col("r"))) \
         .groupBy("products", "regions", "Customer_Name").agg(*[F.sum(x + n).alias(x + n) for x in ("", "risk_") for n in sums]) \
         .groupBy("products", "regions").agg(*[F.sum(x + n).alias(x + n) for x in ("", "risk_") for n in sums], F.count("Customer_Name").alias("customers"),
                                             F.count(F.when(F.col("risk_deals") > 0, F.col("Customer_Name"))).alias("risk_customers"))

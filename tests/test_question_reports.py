@@ -72,6 +72,6 @@ def test_no_deals(spark, small_dir):
 
 def test_selections_add_no_rows_to_the_shuffle(spark, small_dir):
     """Sums are shuffled before they are repeated for each selection of products that the questions make."""
-    for query in (agent.agent_analysis_report,):
+    for query in (agent.agent_analysis_report, agent.audit_report_metrics):
         plan = query(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
         assert not [line for line in plan.splitlines() if "Exchange hashpartitioning(products" in line and "Customer_Name" in line]
