@@ -25,6 +25,8 @@ from dealscope.session import new_run_dir
 MAX_BINS = 32
 # Distinct rows of a branch that one task grows, and of a block that is dealt out to the branches.
 ROWS_PER_BRANCH, ROWS_PER_BLOCK = 250_000, 20_000
+# Bytes of packed rows that are written, and later read, at a time: each row can take some 100 KB.
+BYTES_AT_ONCE = 16 << 20
 
 
 @dataclass
@@ -211,6 +213,13 @@ def _blocks(counts: DataFrame) -> DataFrame:
     return counts.mapInArrow(pack, "block long, size long, codes binary, zeros binary, ones binary")
 
 
+def _kept(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once and read back, in groups of rows that are small enough for any task's memory."""
+    path = new_run_dir(df.sparkSession, name)
+    df.write.option("parquet.block.size", BYTES_AT_ONCE).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _samples(batches, trees, seed: int):
     """(block, tree, codes, zeros, ones) with the weights of each tree's bootstrap sample, the same in every pass."""
     for batch in batches:
@@ -294,14 +303,9 @@ def fit_forest(rows: DataFrame, features: list[str], trees: int = 100, levels: i
     spark = rows.sparkSession
     cuts = cut_points(rows.where("label is not null"), features, bins)
 
-    def kept(df: DataFrame, name: str) -> DataFrame:
-        path = new_run_dir(spark, name)
-        df.write.parquet(path)
-        return spark.read.schema(df.schema).parquet(path)
-
     counts = coded(rows.select("label", *features), features, cuts).groupBy("code").agg(
         F.count_if(F.col("label") == 0).alias("zeros"), F.count_if(F.col("label") == 1).alias("ones"))
-    blocks = kept(_blocks(counts), "forest_rows")
+    blocks = _kept(_blocks(counts), "forest_rows")
     size = blocks.agg(F.sum("size")).first()[0]
     blocks = blocks.repartition(max(spark.sparkContext.defaultParallelism, size // 200_000), "block")
     trunks, gains = _trunks(blocks, size, trees, len(features), bins, levels, least, seed)
@@ -336,8 +340,8 @@ def fit_forest(rows: DataFrame, features: list[str], trees: int = 100, levels: i
         return pa.table({"code": pa.array([code.tobytes() for code in codes], pa.binary()), "score": total / trees})
 
     dealt = pa.schema([("tree", pa.int32()), ("node", pa.int64()), ("block", pa.int64()), *((x, pa.binary()) for x in ("places", "codes", "zeros", "ones"))])
-    branches = kept(blocks.mapInArrow(deal, "tree int, node long, block long, places binary, codes binary, zeros binary, ones binary")
-                    .groupBy("tree", "node").applyInArrow(finish, "tree int, block long, places binary, votes binary, gains array<double>"), "forest_branches")
+    branches = _kept(blocks.mapInArrow(deal, "tree int, node long, block long, places binary, codes binary, zeros binary, ones binary")
+                     .groupBy("tree", "node").applyInArrow(finish, "tree int, block long, places binary, votes binary, gains array<double>"), "forest_branches")
     for tree, feature, gain in branches.select("tree", F.posexplode("gains")).groupBy("tree", "pos").agg(F.sum("col")).collect():
         gains[tree, feature] += gain
     shares = (gains / np.maximum(gains.sum(1, keepdims=True), 1e-300)).sum(0)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -50,3 +51,11 @@ def test_test_rows_are_hidden_from_the_forest(spark):
     assert 0.4 < result.accuracy < 0.6
     scored = churn.score_churn(churn.fit_churn_model(training, num_trees=20), training)
     assert scored.where(F.col("Churn_Predicted") == F.col("label")).count() > 2800
+
+
+def test_packed_rows_are_read_a_few_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(forest, "BYTES_AT_ONCE", 100_000)
+    rows = spark.range(0, 1000, numPartitions=1).select(F.randstr(5000, 1).cast("binary").alias("packed"))
+    (path,) = forest._kept(rows, "packed_rows").inputFiles()
+    file = pq.ParquetFile(path.removeprefix("file://"))
+    assert max(file.metadata.row_group(n).num_rows for n in range(file.num_row_groups)) <= 200
